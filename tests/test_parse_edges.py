@@ -145,5 +145,6 @@ def test_final_flags_are_unique_per_name(spark):
     body = ["a,1", "b,1", "a,2", "A,3", "a ,4", ",5", ",6", "b,7"]
     report = crlf("#INIT", "TESTCODE : A", "#TEST", *body, "#END")
     rows = pp.measurement_detail(raw_rows(spark, [report]), ROUTES).orderBy("detail_pos").collect()
-    assert [r.IS_FINAL for r in rows] == ["N", "N", "Y", "Y", "Y", "N", "Y", "Y"]
+    # "a ,4" trims to "a", so the "a" of row 3 is retested.
+    assert [r.IS_FINAL for r in rows] == ["N", "N", "N", "Y", "Y", "N", "Y", "Y"]
     assert [r.INSP_DTL_SEQ for r in rows] == [str(i) for i in range(1, 9)]
