@@ -41,7 +41,7 @@ def registry(spark: SparkSession, tables_dir: str) -> dict[int, tuple[str, str]]
     return {r["schema_id"]: (r["subject"], r["schema_text"]) for r in rows}
 
 
-def _newest_summary(reg: dict[int, tuple[str, str]]) -> int:
+def newest_summary_id(reg: dict[int, tuple[str, str]]) -> int:
     return max(i for i, (subject, _) in reg.items() if subject.endswith(SUMMARY_SUBJECT_SUFFIX))
 
 
@@ -59,7 +59,7 @@ def _decoded_with_status(spark: SparkSession, tables_dir: str) -> tuple[DataFram
     """Unframed records with ``status`` (NULL when decoded) and the decoded fields."""
     reg = registry(spark, tables_dir)
     summary_ids = [i for i, (subject, _) in reg.items() if subject.endswith(SUMMARY_SUBJECT_SUFFIX)]
-    reader = avro_to_spark(json.loads(reg[_newest_summary(reg)][1]))
+    reader = avro_to_spark(json.loads(reg[newest_summary_id(reg)][1]))
     decoder = avro.json_decoder({i: reg[i][1] for i in summary_ids})
     df = unframe_payloads(spark, tables_dir)
     usable = F.col("magic_ok") & F.col("registered") & F.col("schema_id").isin(*summary_ids)
