@@ -199,3 +199,23 @@ def model_channel_final_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return (df.groupBy("MODEL", "channel")
             .agg(F.count(F.lit(1)).alias("measurements"),
                  F.count_if(F.col("failed")).alias("failures")))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the jobs above
+# whose result plain SQL can state; tests compare the jobs with it.
+
+PARTITION_COUNTS_SQL = """
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE tomb) AS tombstones
+FROM (SELECT DISTINCT topic, "partition", "offset", value IS NULL AS tomb FROM station_reports)
+GROUP BY topic, "partition"
+"""
+
+DEDUPE_LANDED_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM station_reports
+"""
+
+DROP_TOMBSTONES_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp"
+FROM station_reports WHERE value IS NOT NULL
+"""

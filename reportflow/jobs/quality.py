@@ -91,3 +91,51 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     parser = off.lag(tb.read_log(spark, tables_dir), offsets, REPORT_GROUP)
     lake = off.lag(tb.read_log(spark, tables_dir, tb.SUMMARY_TABLE), offsets, SUMMARY_GROUP)
     return parser.unionByName(lake)
+
+
+# Reference SQL (DuckDB, tables registered as views by name); tests compare the
+# jobs above with it.
+
+_LATEST_COMMITS = """
+SELECT group_id, topic, "partition", committed_offset AS position FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY commit_time DESC, committed_offset DESC) AS rn
+  FROM consumer_offsets) WHERE rn = 1
+"""
+
+RESUME_FROM_COMMITTED_SQL = f"""
+WITH pos AS ({_LATEST_COMMITS})
+SELECT DISTINCT r.key, r.value, r.topic, r."partition", r."offset", r."timestamp", r."timestampType"
+FROM station_reports r
+LEFT JOIN (SELECT * FROM pos WHERE group_id = 'report-parser') p
+  ON r.topic = p.topic AND r."partition" = p."partition"
+WHERE p.position IS NULL OR r."offset" >= p.position
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH pos AS ({_LATEST_COMMITS}),
+recs AS (
+  SELECT DISTINCT 'report-parser' AS group_id, topic, "partition", "offset" FROM station_reports
+  UNION ALL
+  SELECT DISTINCT 'summary-lake' AS group_id, topic, "partition", "offset" FROM summary_messages)
+SELECT r.group_id, r.topic, r."partition", any_value(p.position) AS position,
+       min(r."offset") AS earliest, max(r."offset") AS latest,
+       count(*) FILTER (WHERE p.position IS NULL OR r."offset" >= p.position) AS lag
+FROM recs r LEFT JOIN pos p
+  ON r.group_id = p.group_id AND r.topic = p.topic AND r."partition" = p."partition"
+GROUP BY r.group_id, r.topic, r."partition"
+"""
+
+DUPLICATE_RESENDS_SQL = """
+WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM station_reports
+  WHERE value IS NOT NULL AND octet_length(value) > 0),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY value) AS copies,
+         first_value("partition") OVER w AS original_partition,
+         first_value("offset") OVER w AS original_offset,
+         row_number() OVER w AS rn
+  FROM recs WINDOW w AS (PARTITION BY value ORDER BY "timestamp", "partition", "offset"))
+SELECT topic, "partition", "offset", original_partition, original_offset, copies
+FROM ranked WHERE copies >= 2 AND rn > 1
+"""

@@ -69,4 +69,4 @@ def stream_summary_lake(spark: SparkSession, tables_dir: str, root: str | None =
     decoded = df.select(*RECORD_ID, "timestamp", *[F.col("rec")[f].alias(f) for f in reader_type.fieldNames()])
     q = sp.start_lake(decoded, f"{root}/lake", f"{root}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/lake").select(*decoded.columns, *lake.PARTITION_COLUMNS)
+    return lake.read(spark, f"{root}/lake").select(*decoded.columns, *lake.PARTITION_COLUMNS)

@@ -222,13 +222,16 @@ def _comparable(col: F.Column, dtype: T.DataType) -> F.Column:
 
 
 def roundtrip_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each accepted record and output, whether Avro encoding then decoding gives it back."""
+    """For each accepted record and output, whether Avro encoding then decoding gives it back.
+
+    Both outputs are checked from one parse of each record.
+    """
     reg = registry(spark, tables_dir)
     raw = tb.read_log(spark, tables_dir)
     routes = tb.read_table(spark, tables_dir, tb.ROUTES_TABLE)
     full = pp.full_messages(raw, routes).select(*RECORD_ID, "MASTER", "DETAIL")
     decoder = avro.json_decoder({i: reg[i][1] for i in (SUMMARY_SCHEMA_ID, FULL_SCHEMA_ID)})
-    outs = []
+    verdicts = []
     for output, sid, original in (("summary", SUMMARY_SCHEMA_ID, F.col("MASTER")),
                                   ("full", FULL_SCHEMA_ID, F.struct("MASTER", "DETAIL"))):
         text = reg[sid][1]
@@ -236,6 +239,35 @@ def roundtrip_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         payload = F.substring(avro.framed(original, text, sid), 6, 2**31 - 1)
         back = F.from_json(decoder(payload, F.lit(sid)), dtype)
         same = _comparable(original, dtype).eqNullSafe(_comparable(back, dtype))
-        outs.append(full.select(*RECORD_ID, F.lit(output).alias("output"),
-                                F.coalesce(same, F.lit(False)).alias("matches")))
-    return outs[0].unionByName(outs[1])
+        verdicts.append(F.struct(F.lit(output).alias("output"),
+                                 F.coalesce(same, F.lit(False)).alias("matches")))
+    # inline_outer: a plain inline would get an inferred size filter that
+    # recomputes the whole audit below it.
+    return full.select(*RECORD_ID, F.inline_outer(F.array(*verdicts)))
+
+
+# Reference SQL (DuckDB, tables registered as views by name); tests compare the
+# jobs above with it.
+
+UNFRAME_PAYLOADS_SQL = """
+WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM summary_messages
+  WHERE value IS NOT NULL),
+framed AS (
+  SELECT *, octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00' AS magic_ok FROM recs),
+ids AS (
+  SELECT *, CASE WHEN magic_ok THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS u FROM framed)
+SELECT topic, "partition", "offset", "timestamp", magic_ok,
+       CAST(CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS INTEGER) AS schema_id,
+       CASE WHEN magic_ok THEN unhex(substr(hex(value), 11)) END AS payload,
+       coalesce(CAST(CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS INTEGER)
+                IN (SELECT schema_id FROM registered_schemas), false) AS registered
+FROM ids
+"""
+
+SCHEMA_VERSION_MIX_SQL = f"""
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, schema_id, count(*) AS records,
+       any_value(registered) AS registered
+FROM ({UNFRAME_PAYLOADS_SQL})
+GROUP BY ALL
+"""

@@ -38,9 +38,19 @@ def default_root(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def with_day_columns(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
-    """Add integer ``year``, ``month`` and ``day`` of the UTC date of ``time_col``."""
+    """Add ``year``, ``month`` and ``day`` of the UTC date of ``time_col``, zero-padded text.
+
+    They name the folders (``month=03``); :func:`read` turns them back into integers.
+    """
     d = tx.utc_date(F.col(time_col))
-    return df.withColumns({"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
+    return df.withColumns({"year": F.lpad(F.year(d).cast("string"), 4, "0"),
+                           "month": F.lpad(F.month(d).cast("string"), 2, "0"),
+                           "day": F.lpad(F.dayofmonth(d).cast("string"), 2, "0")})
+
+
+def _read_all(spark: SparkSession, root: str) -> DataFrame:
+    df = spark.read.parquet(root)
+    return df.withColumns({c: F.col(c).cast("int") for c in PARTITION_COLUMNS})
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
@@ -78,7 +88,7 @@ def read(spark: SparkSession, root: str, first: dt.date | None = None,
     The range is a predicate on the partition columns alone, so Spark lists
     and reads only the matching folders.
     """
-    df = spark.read.parquet(root)
+    df = _read_all(spark, root)
     day = F.make_date("year", "month", "day")
     if first is not None:
         df = df.where(day >= F.lit(first))
@@ -89,5 +99,5 @@ def read(spark: SparkSession, root: str, first: dt.date | None = None,
 
 def files(spark: SparkSession, root: str) -> DataFrame:
     """One row per data file: its day folder, path and record count."""
-    df = spark.read.parquet(root).select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file"))
+    df = _read_all(spark, root).select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file"))
     return df.groupBy(*PARTITION_COLUMNS, "file").agg(F.count(F.lit(1)).alias("records"))

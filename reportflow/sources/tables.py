@@ -26,6 +26,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the session's parallelism over all cores.
+
+    Parsing is CPU-bound and runs where the rows are read, so a table stored
+    as one unsplittable file would parse on one core. Large inputs have far
+    more splits than cores and pass through unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, tables_dir: str, name: str = RAW_TABLE) -> DataFrame:
     """Read a landed message-log table with the Kafka source's columns."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, name)))
