@@ -219,3 +219,118 @@ DROP_TOMBSTONES_SQL = """
 SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp"
 FROM station_reports WHERE value IS NOT NULL
 """
+
+DECODE_REPORTS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", try(decode(value)) AS text
+FROM station_reports WHERE value IS NOT NULL
+"""
+
+# DuckDB writes a BLOB cast to text with every byte outside printable ASCII (and
+# the backslash) as an escape \xHH, so the test-code rule can be stated on bytes:
+# CR LF, TESTCODE in any case, white space, ':', white space, the shortest run of
+# bytes other than LF, white space, CR LF.
+_WS_BYTE = r"(?: |\\x09|\\x0A|\\x0B|\\x0C|\\x0D)"
+_NOT_LF_BYTE = r"(?:[^\\]|\\x(?:0[0-9B-F]|[1-9A-F][0-9A-F]))"
+_TEST_CODE_BYTES = (rf"\\x0D\\x0A(?i:TESTCODE){_WS_BYTE}*:{_WS_BYTE}*({_NOT_LF_BYTE}*?)"
+                    rf"{_WS_BYTE}*\\x0D\\x0A")
+
+EXTRACT_TEST_CODE_SQL = f"""
+SELECT topic, "partition", "offset",
+       CASE WHEN regexp_matches(escaped, '{_TEST_CODE_BYTES}')
+            THEN try(decode(CAST(regexp_extract(escaped, '{_TEST_CODE_BYTES}', 1) AS BLOB)))
+       END AS test_code
+FROM (SELECT DISTINCT topic, "partition", "offset", CAST(value AS VARCHAR) AS escaped
+      FROM station_reports WHERE value IS NOT NULL)
+"""
+
+ROUTE_LAYOUTS_SQL = f"""
+SELECT c.topic, c."partition", c."offset", c.test_code, coalesce(r.layout, 'default') AS layout
+FROM ({EXTRACT_TEST_CODE_SQL}) c LEFT JOIN layout_routes r ON r.test_code = c.test_code
+WHERE c.test_code IS NOT NULL
+"""
+
+def _strip_comments_sql(text: str) -> str:
+    """The four comment passes in order as DuckDB SQL; each removes closed spans,
+    then shrinks the openers left without a closer. '/*/' counts as closed."""
+    for closed, opener, shrunk in [(r"(?s)/\*(?:/|.*?\*/)", r"/+\*", "*"),
+                                   (r"(?s)//.*?\r\n", r"/{2,}", "/"),
+                                   (r"(?s)<<.*?>>", r"<{2,}", "<"),
+                                   (r"(?s)===.*?\r\n", r"={3,}", "==")]:
+        text = (f"regexp_replace(regexp_replace({text}, '{closed}', '', 'g'), "
+                f"'{opener}', '{shrunk}', 'g')")
+    return text
+
+
+STRIP_COMMENTS_SQL = f"""
+SELECT topic, "partition", "offset", {_strip_comments_sql("text")} AS clean
+FROM ({DECODE_REPORTS_SQL}) WHERE text IS NOT NULL
+"""
+
+SPLIT_SECTIONS_SQL = f"""
+SELECT topic, "partition", "offset",
+       substr(clean, 1, i - 1) AS boot,
+       CASE WHEN t > i THEN substr(clean, i, t - i) ELSE '' END AS header,
+       CASE WHEN e > t THEN substr(clean, t, e - t) ELSE '' END AS body,
+       substr(clean, e) AS tail
+FROM (SELECT *, strpos(clean, '#INIT') AS i, strpos(clean, '#TEST') AS t, strpos(clean, '#END') AS e
+      FROM ({STRIP_COMMENTS_SQL}))
+WHERE i > 0 AND t > 0 AND e > 0
+"""
+
+# Report white space as a DuckDB string expression.
+_WHITESPACE_SQL = " || ".join(f"chr({ord(c)})" for c in tx.WHITESPACE)
+
+SECTION_LINES_SQL = f"""
+WITH cut AS (
+  SELECT topic, "partition", "offset", section,
+         string_split(content, chr(13) || chr(10)) AS parts
+  FROM ({SPLIT_SECTIONS_SQL})
+  UNPIVOT (content FOR section IN (boot, header, body, tail))),
+lines AS (
+  SELECT topic, "partition", "offset", section, unnest(parts) AS line,
+         generate_subscripts(parts, 1) AS idx
+  FROM cut)
+SELECT topic, "partition", "offset", section,
+       CAST(row_number() OVER (PARTITION BY topic, "partition", "offset", section ORDER BY idx)
+            AS INTEGER) AS pos,
+       line
+FROM lines
+WHERE trim(line, {_WHITESPACE_SQL}) <> ''
+  AND NOT starts_with(line, '#')
+"""
+
+REJECT_REPORTS_SQL = f"""
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", value FROM station_reports
+              WHERE value IS NOT NULL),
+parsed AS (
+  SELECT r.*, c.test_code, d.text, s.clean
+  FROM recs r
+  JOIN ({EXTRACT_TEST_CODE_SQL}) c USING (topic, "partition", "offset")
+  JOIN ({DECODE_REPORTS_SQL}) d USING (topic, "partition", "offset")
+  LEFT JOIN ({STRIP_COMMENTS_SQL}) s USING (topic, "partition", "offset")),
+missing AS (
+  SELECT *, list_filter(['#INIT', '#TEST', '#END'], lambda m: clean IS NOT NULL AND NOT contains(clean, m))
+            AS absent
+  FROM parsed)
+SELECT topic, "partition", "offset", test_code,
+       CASE WHEN test_code IS NULL THEN 'missing_test_code'
+            WHEN text IS NULL THEN 'invalid_utf8'
+            ELSE 'missing_marker' END AS reason,
+       CASE WHEN test_code IS NOT NULL AND text IS NOT NULL THEN array_to_string(absent, ',') END
+         AS detail,
+       value
+FROM missing
+WHERE test_code IS NULL OR text IS NULL OR len(absent) > 0
+"""
+
+INTAKE_RECONCILIATION_SQL = f"""
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", value IS NULL AS tomb FROM station_reports)
+SELECT r.topic, r."partition", count(*) AS records,
+       count(*) FILTER (WHERE r.tomb) AS tombstones,
+       count(*) FILTER (WHERE NOT r.tomb AND j.reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE j.reason = 'missing_test_code') AS missing_test_code,
+       count(*) FILTER (WHERE j.reason = 'invalid_utf8') AS invalid_utf8,
+       count(*) FILTER (WHERE j.reason = 'missing_marker') AS missing_marker
+FROM recs r LEFT JOIN ({REJECT_REPORTS_SQL}) j USING (topic, "partition", "offset")
+GROUP BY r.topic, r."partition"
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.functions import text as tx
+from reportflow.jobs import parsing
 from reportflow.plans import parse as pp
 from reportflow.schemas import RAW_SCHEMA, RECORD_ID
 from reportflow.sources import offsets as off
@@ -139,3 +140,27 @@ ranked AS (
 SELECT topic, "partition", "offset", original_partition, original_offset, copies
 FROM ranked WHERE copies >= 2 AND rn > 1
 """
+
+_REJECTS_WITH_RECORD = f"""
+SELECT j.reason, r."timestamp", r.key
+FROM ({parsing.REJECT_REPORTS_SQL}) j
+JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp", key FROM station_reports) r
+  USING (topic, "partition", "offset")
+"""
+
+REJECT_SUMMARY_SQL = f"""
+WITH per_day AS (
+  SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS total
+  FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM station_reports
+        WHERE value IS NOT NULL)
+  GROUP BY ALL),
+rejects AS (
+  SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, reason, count(*) AS rejects
+  FROM ({_REJECTS_WITH_RECORD}) GROUP BY ALL)
+SELECT day, reason, rejects, rejects / total AS share FROM rejects JOIN per_day USING (day)
+"""
+
+REJECTS_BY_STATION_SQL = f"""
+SELECT try(decode(key)) AS station, reason, count(*) AS rejects
+FROM ({_REJECTS_WITH_RECORD}) GROUP BY ALL
+"""

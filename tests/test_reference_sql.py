@@ -17,6 +17,16 @@ CASES = [
     (parsing.partition_counts, parsing.PARTITION_COUNTS_SQL),
     (parsing.dedupe_landed_records, parsing.DEDUPE_LANDED_RECORDS_SQL),
     (parsing.drop_tombstones, parsing.DROP_TOMBSTONES_SQL),
+    (parsing.decode_reports, parsing.DECODE_REPORTS_SQL),
+    (parsing.extract_test_code, parsing.EXTRACT_TEST_CODE_SQL),
+    (parsing.route_layouts, parsing.ROUTE_LAYOUTS_SQL),
+    (parsing.strip_comments, parsing.STRIP_COMMENTS_SQL),
+    (parsing.split_sections, parsing.SPLIT_SECTIONS_SQL),
+    (parsing.section_lines, parsing.SECTION_LINES_SQL),
+    (parsing.reject_reports, parsing.REJECT_REPORTS_SQL),
+    (parsing.intake_reconciliation, parsing.INTAKE_RECONCILIATION_SQL),
+    (quality.reject_summary, quality.REJECT_SUMMARY_SQL),
+    (quality.rejects_by_station, quality.REJECTS_BY_STATION_SQL),
     (quality.resume_from_committed, quality.RESUME_FROM_COMMITTED_SQL),
     (quality.consumer_lag, quality.CONSUMER_LAG_SQL),
     (quality.duplicate_resends, quality.DUPLICATE_RESENDS_SQL),
