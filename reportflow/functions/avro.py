@@ -129,79 +129,120 @@ def framed(col: Column, schema, schema_id: int) -> Column:
     return F.unhex(F.concat(head, encode_hex(col, schema)))
 
 
-class _Reader:
-    """Reads one Avro binary value; raises ValueError on anything malformed."""
-
-    def __init__(self, buf: bytes):
-        self.buf = buf
-        self.pos = 0
-
-    def long(self) -> int:
-        shift = result = 0
-        while True:
-            if self.pos >= len(self.buf) or shift > 63:
-                raise ValueError("bad varint")
-            b = self.buf[self.pos]
-            self.pos += 1
-            result |= (b & 0x7F) << shift
-            if not b & 0x80:
-                return (result >> 1) ^ -(result & 1)
-            shift += 7
-
-    def raw(self, n: int) -> bytes:
-        if n < 0 or self.pos + n > len(self.buf):
-            raise ValueError("bad length")
-        out = self.buf[self.pos:self.pos + n]
-        self.pos += n
-        return out
-
-    def blocks(self, read_item):
-        while True:
-            count = self.long()
-            if count == 0:
-                return
-            if count < 0:
-                count = -count
-                self.long()
-            for _ in range(count):
-                yield read_item()
-
-    def value(self, schema):
-        if isinstance(schema, list):
-            idx = self.long()
-            if not 0 <= idx < len(schema):
+def _long(buf: bytes, pos: int) -> tuple[int, int]:
+    """A zigzag varint at ``pos``: its value and the position after it."""
+    b = buf[pos]
+    pos += 1
+    if b < 0x80:
+        return (b >> 1) ^ -(b & 1), pos
+    result, shift = b & 0x7F, 7
+    while True:
+        if shift > 63:
+            raise ValueError("bad varint")
+        b = buf[pos]
+        pos += 1
+        result |= (b & 0x7F) << shift
+        if b < 0x80:
+            return (result >> 1) ^ -(result & 1), pos
+        shift += 7
+
+
+def _string(buf: bytes, pos: int) -> tuple[str, int]:
+    n, pos = _long(buf, pos)
+    end = pos + n
+    if n < 0 or end > len(buf):
+        raise ValueError("bad length")
+    return buf[pos:end].decode("utf-8"), end
+
+
+def _blocks(buf: bytes, pos: int, read_item, out: list) -> int:
+    """Append the items of an array or map body to ``out``; return the position after it."""
+    while True:
+        count, pos = _long(buf, pos)
+        if count == 0:
+            return pos
+        if count < 0:
+            count = -count
+            _, pos = _long(buf, pos)
+        for _ in range(count):
+            item, pos = read_item(buf, pos)
+            out.append(item)
+
+
+def compile_reader(schema):
+    """A function ``(buf, pos) -> (value, pos)`` reading one value of ``schema``.
+
+    The schema is walked once here, so reading does no type dispatch.
+    Malformed input raises ValueError, IndexError or UnicodeDecodeError.
+    """
+    if isinstance(schema, list):
+        branches = [compile_reader(b) for b in schema]
+
+        def read_union(buf, pos):
+            idx, pos = _long(buf, pos)
+            if not 0 <= idx < len(branches):
                 raise ValueError("bad union index")
-            return self.value(schema[idx])
-        kind = schema if isinstance(schema, str) else schema["type"]
-        if kind == "null":
-            return None
-        if kind == "string":
-            return self.raw(self.long()).decode("utf-8")
-        if kind in ("long", "int"):
-            return self.long()
-        if kind == "boolean":
-            return self.raw(1) != b"\x00"
-        if kind == "record":
-            return {f["name"]: self.value(f["type"]) for f in schema["fields"]}
-        if kind == "array":
-            return list(self.blocks(lambda: self.value(schema["items"])))
-        if kind == "map":
-            return dict(self.blocks(lambda: (self.value("string"), self.value(schema["values"]))))
-        if isinstance(schema, dict):
-            return self.value(kind)
-        raise ValueError(f"unsupported Avro type {kind!r}")
+            return branches[idx](buf, pos)
+        return read_union
+    kind = schema if isinstance(schema, str) else schema["type"]
+    if kind == "null":
+        return lambda buf, pos: (None, pos)
+    if kind == "string":
+        return _string
+    if kind in ("long", "int"):
+        return _long
+    if kind == "boolean":
+        def read_boolean(buf, pos):
+            return buf[pos] != 0, pos + 1
+        return read_boolean
+    if kind == "record":
+        fields = [(f["name"], compile_reader(f["type"])) for f in schema["fields"]]
+
+        def read_record(buf, pos):
+            out = {}
+            for name, read in fields:
+                out[name], pos = read(buf, pos)
+            return out, pos
+        return read_record
+    if kind == "array":
+        items = compile_reader(schema["items"])
+
+        def read_array(buf, pos):
+            out = []
+            return out, _blocks(buf, pos, items, out)
+        return read_array
+    if kind == "map":
+        values = compile_reader(schema["values"])
+
+        def entry(buf, pos):
+            k, pos = _string(buf, pos)
+            v, pos = values(buf, pos)
+            return (k, v), pos
+
+        def read_map(buf, pos):
+            out = []
+            pos = _blocks(buf, pos, entry, out)
+            return dict(out), pos
+        return read_map
+    if isinstance(schema, dict):
+        return compile_reader(kind)
+    raise ValueError(f"unsupported Avro type {kind!r}")
 
 
 def decode_to_json(payload: bytes | None, schema) -> str | None:
-    """JSON text of one payload read with ``schema``; None unless it decodes exactly."""
+    """JSON text of one payload read with ``schema`` (parsed JSON or a compiled reader).
+
+    None unless the payload decodes exactly, with no bytes left over.
+    """
     if payload is None or schema is None:
         return None
-    reader = _Reader(bytes(payload))
+    read = schema if callable(schema) else compile_reader(schema)
+    buf = bytes(payload)
     try:
-        value = reader.value(schema)
-    except (ValueError, UnicodeDecodeError, RecursionError):
+        value, pos = read(buf, 0)
+    except (ValueError, IndexError, UnicodeDecodeError, RecursionError):
         return None
-    if reader.pos != len(reader.buf):
+    if pos != len(buf):
         return None
     return json.dumps(value, ensure_ascii=False)
 
@@ -212,11 +253,11 @@ def json_decoder(writer_schemas: dict[int, str]):
     ``writer_schemas`` is the schema registry's content (a handful of
     schemas); it travels inside the UDF, not the data.
     """
-    parsed = {int(k): json.loads(v) for k, v in writer_schemas.items()}
+    readers = {int(k): compile_reader(json.loads(v)) for k, v in writer_schemas.items()}
 
     @F.pandas_udf("string")
     def decode(payload: pd.Series, schema_id: pd.Series) -> pd.Series:
-        return pd.Series([decode_to_json(p, parsed.get(int(s)) if pd.notna(s) else None)
+        return pd.Series([decode_to_json(p, readers.get(int(s)) if pd.notna(s) else None)
                           for p, s in zip(payload, schema_id)], dtype=object)
 
     return decode

@@ -1,10 +1,10 @@
 """Analysis jobs over parsed reports: yields, retests, failures, SPC and drift.
 
-Every job parses the raw log with the same narrow plan, keeps only the
-columns it needs, removes landed copies of a record (:func:`once`) and then
-aggregates. Aggregations run map-side first, so hot groups (one station or
-one model holding a large share of the reports) are combined before the
-shuffle. Rankings inside groups use :mod:`reportflow.operators.ordering`
+Every job parses the raw log (each record once, see
+:mod:`reportflow.operators.records`) with the same narrow plan, keeps only the
+columns it needs and then aggregates. Aggregations run map-side first, so hot
+groups (one station or one model holding a large share of the reports) are
+combined before the shuffle. Rankings inside groups use :mod:`reportflow.operators.ordering`
 instead of windows partitioned by the group.
 """
 
@@ -27,7 +27,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 def _master(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     """Chosen MASTER columns (and the record's timestamp) of each accepted record, once."""
     raw, routes = _inputs(spark, tables_dir)
-    return pp.once(pp.master_rows(raw, routes).select(*RECORD_ID, "timestamp", *columns))
+    return pp.master_rows(raw, routes).select(*RECORD_ID, "timestamp", *columns)
 
 
 def _with_test_time(df: DataFrame) -> DataFrame:
@@ -47,9 +47,8 @@ def _final_body_rows(spark: SparkSession, tables_dir: str, master_cols: list[str
     df = df.withColumn("value", tx.as_number(F.col("Measured_Value")))
     if numeric:
         df = df.where(F.col("value").isNotNull())
-    return pp.once(df.select(*RECORD_ID, "detail_pos", *master_cols, "Test_Conditions",
-                             "Measured_Value", "P_F", "value"),
-                   RECORD_ID + ["detail_pos"])
+    return df.select(*RECORD_ID, "detail_pos", *master_cols, "Test_Conditions",
+                     "Measured_Value", "P_F", "value")
 
 
 def pass_rate_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,8 +95,7 @@ def retest_rate_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per test code and item: attempts, reports testing it, reports retesting it, and the rate."""
     raw, routes = _inputs(spark, tables_dir)
     df = pp.measurements_with_master(raw, routes, ["TESTCODE"]).where(F.col("INSP_DTL_SEQ") != "0")
-    df = pp.once(df.select(*RECORD_ID, "detail_pos", "TESTCODE", "Test_Conditions"),
-                 RECORD_ID + ["detail_pos"])
+    df = df.select(*RECORD_ID, "detail_pos", "TESTCODE", "Test_Conditions")
     per_report = df.groupBy(*RECORD_ID, "TESTCODE", "Test_Conditions").agg(
         F.count(F.lit(1)).alias("n"))
     return (per_report.groupBy("TESTCODE", "Test_Conditions")
@@ -122,12 +120,11 @@ def rf_band_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, routes = _inputs(spark, tables_dir)
     df = pp.measurement_rows_long(raw, routes)
     df = df.where((F.col("IS_FINAL") == "Y") & F.col("RF_INFO").isNotNull())
-    df = pp.once(df.select(*RECORD_ID, "detail_pos",
-                           F.col("RF_INFO")["tech"].alias("tech"),
-                           F.col("RF_INFO")["band"].alias("band"),
-                           F.upper(F.col("RF_INFO")["direction"]).alias("direction"),
-                           tx.as_number(F.col("Measured_Value")).alias("value")),
-                 RECORD_ID + ["detail_pos"])
+    df = df.select(*RECORD_ID, "detail_pos",
+                   F.col("RF_INFO")["tech"].alias("tech"),
+                   F.col("RF_INFO")["band"].alias("band"),
+                   F.upper(F.col("RF_INFO")["direction"]).alias("direction"),
+                   tx.as_number(F.col("Measured_Value")).alias("value"))
     return (df.groupBy("tech", "band", "direction")
             .agg(F.count(F.lit(1)).alias("rows"), F.count("value").alias("numeric"),
                  F.min("value").alias("min_value"), F.max("value").alias("max_value"),
@@ -147,7 +144,7 @@ def limit_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = df.where(F.col("measured").isNotNull() & F.col("lower").isNotNull()
                   & F.col("upper").isNotNull()
                   & (((F.col("P_F") == "P") & ~inside) | ((F.col("P_F") == "F") & inside)))
-    return pp.once(df, RECORD_ID + ["detail_pos"])
+    return df
 
 
 def station_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,45 +30,45 @@ def _routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each log record once, all columns; resends at other offsets stay."""
-    return pp.once(_raw(spark, tables_dir)).select(*RAW_COLUMNS)
+    return _raw(spark, tables_dir).select(*RAW_COLUMNS)
 
 
 def drop_tombstones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with a value (empty values included), each once."""
     df = rp.drop_tombstones(_raw(spark, tables_dir))
-    return pp.once(df.select(*RECORD_ID, "key", "value", "timestamp"))
+    return df.select(*RECORD_ID, "key", "value", "timestamp")
 
 
 def decode_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-tombstone record's value as strict UTF-8 text, NULL when it does not decode."""
     df = rp.with_text(rp.drop_tombstones(_raw(spark, tables_dir)))
-    return pp.once(df.select(*RECORD_ID, "text"))
+    return df.select(*RECORD_ID, "text")
 
 
 def extract_test_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-tombstone record's test code from its raw bytes, NULL when absent."""
     df = rp.with_test_code(rp.drop_tombstones(_raw(spark, tables_dir)))
-    return pp.once(df.select(*RECORD_ID, "test_code"))
+    return df.select(*RECORD_ID, "test_code")
 
 
 def route_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The parsing layout of every record with a test code."""
     df = rp.with_test_code(rp.drop_tombstones(_raw(spark, tables_dir)))
     df = df.where(F.col("test_code").isNotNull()).select(*RECORD_ID, "test_code")
-    return pp.once(rp.with_layout(df, _routes(spark, tables_dir)))
+    return rp.with_layout(df, _routes(spark, tables_dir))
 
 
 def strip_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable records with their comments removed."""
     df = rp.with_text(rp.drop_tombstones(_raw(spark, tables_dir)))
     df = rp.with_clean(df.where(F.col("text").isNotNull()))
-    return pp.once(df.select(*RECORD_ID, "clean"))
+    return df.select(*RECORD_ID, "clean")
 
 
 def split_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boot, header, body and tail of every decodable record holding all three markers."""
     df = pp.sectioned(_raw(spark, tables_dir))
-    return pp.once(df.select(*RECORD_ID, "boot", "header", "body", "tail"))
+    return df.select(*RECORD_ID, "boot", "header", "body", "tail")
 
 
 def _line_arrays(df: DataFrame, sections: list[str]) -> DataFrame:
@@ -85,14 +85,14 @@ def section_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept content lines of every section, with their 1-based rank in the section."""
     df = _line_arrays(pp.sectioned(_raw(spark, tables_dir)), rp.SECTIONS)
     df = pp.explode_entries(df, "_lines", RECORD_ID, "pos")
-    return pp.once(df, RECORD_ID + ["section", "pos"])
+    return df
 
 
 def summary_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key/value pairs of header and tail lines by the colon rules, numbered in line order."""
     df = sm.with_pairs(pp.sectioned(_raw(spark, tables_dir)))
     df = pp.explode_entries(df, "pairs", RECORD_ID, "seq")
-    return pp.once(df.select(*RECORD_ID, "seq", "key", "value", "kind"), RECORD_ID + ["seq"])
+    return df.select(*RECORD_ID, "seq", "key", "value", "kind")
 
 
 def _csv_entries(df: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def measurement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boot and body lines mapped by position onto the nine measurement columns."""
     df = _csv_entries(pp.sectioned(_raw(spark, tables_dir)))
     df = pp.explode_entries(df, "_rows", RECORD_ID, "pos")
-    return pp.once(df, RECORD_ID + ["section", "pos"])
+    return df
 
 
 def rf_name_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def rf_name_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = df.withColumn("_rf", ms.rf_info(F.col("Test_Conditions"))).where(F.col("_rf").isNotNull())
     df = df.select(*RECORD_ID, "section", "pos",
                    *[F.col("_rf").getItem(p).alias(p) for p in RF_PARTS])
-    return pp.once(df, RECORD_ID + ["section", "pos"])
+    return df
 
 
 def master_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def reject_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = pp.classified(_raw(spark, tables_dir))
     df = rp.keep_rows(df.select(*RECORD_ID, "test_code", "reason", "detail", "value"),
                       F.col("reason").isNotNull())
-    return pp.once(df)
+    return df
 
 
 def summary_line_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def summary_line_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = pp.accepted_reports(_raw(spark, tables_dir), _routes(spark, tables_dir))
     df = pp.explode_entries(df, "warnings", RECORD_ID + ["test_code"], "pos")
     df = df.select(*RECORD_ID, "section", "pos", "test_code", "kind", "line")
-    return pp.once(df, RECORD_ID + ["section", "pos"])
+    return df
 
 
 def _measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,14 +152,14 @@ def sequence_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sequence numbers and detail order of every measurement of an accepted report."""
     df = _measurements(spark, tables_dir).select(*RECORD_ID, "section", "pos", "detail_pos",
                                                   "INSP_DTL_SEQ")
-    return pp.once(df, RECORD_ID + ["section", "pos"])
+    return df
 
 
 def flag_final_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final-attempt flag of every measurement of an accepted report."""
     df = _measurements(spark, tables_dir).select(*RECORD_ID, "section", "pos", "Test_Conditions",
                                                   "IS_FINAL")
-    return pp.once(df, RECORD_ID + ["section", "pos"])
+    return df
 
 
 def measurement_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def measurement_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and tombstones per log partition, each record once."""
     df = _raw(spark, tables_dir).select(*RECORD_ID, F.col("value").isNull().alias("tomb"))
-    return (pp.once(df).groupBy("topic", "partition")
+    return (df.groupBy("topic", "partition")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(F.col("tomb")).alias("tombstones")))
 
@@ -181,7 +181,7 @@ def intake_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     tombs = raw.where(F.col("value").isNull()).select(*RECORD_ID, F.lit("tombstone").alias("outcome"))
     rest = pp.classified(raw).select(*RECORD_ID, F.coalesce("reason", F.lit("accepted")).alias("outcome"))
-    df = pp.once(tombs.unionByName(rest))
+    df = tombs.unionByName(rest)
     counts = [F.count_if(F.col("outcome") == o).alias(name) for o, name in [
         ("tombstone", "tombstones"), ("accepted", "accepted")]]
     counts += [F.count_if(F.col("outcome") == r).alias(r) for r in rp.REJECT_REASONS]
@@ -192,10 +192,9 @@ def model_channel_final_counts(spark: SparkSession, tables_dir: str) -> DataFram
     """Final radio measurements and failures per phone model and channel."""
     df = pp.measurements_with_master(_raw(spark, tables_dir), _routes(spark, tables_dir), ["MODEL"])
     df = df.where((F.col("IS_FINAL") == "Y") & F.col("RF_INFO").isNotNull())
-    df = pp.once(df.select(*RECORD_ID, "detail_pos", "MODEL",
-                           F.col("RF_INFO")["channel"].alias("channel"),
-                           (F.col("P_F") == "F").alias("failed")),
-                 RECORD_ID + ["detail_pos"])
+    df = df.select(*RECORD_ID, "detail_pos", "MODEL",
+                   F.col("RF_INFO")["channel"].alias("channel"),
+                   (F.col("P_F") == "F").alias("failed"))
     return (df.groupBy("MODEL", "channel")
             .agg(F.count(F.lit(1)).alias("measurements"),
                  F.count_if(F.col("failed")).alias("failures")))

@@ -19,14 +19,14 @@ SUMMARY_GROUP = "summary-lake"
 
 def _rejects(raw: DataFrame) -> DataFrame:
     df = pp.classified(raw).where(F.col("reason").isNotNull())
-    return pp.once(df.select(*RECORD_ID, "key", "timestamp", "reason"))
+    return df.select(*RECORD_ID, "key", "timestamp", "reason")
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejects per UTC day and reason, with their share of the day's non-tombstone records."""
     raw = tb.read_log(spark, tables_dir)
     day = tx.utc_date(F.col("timestamp")).alias("day")
-    per_day = (pp.once(raw.where(F.col("value").isNotNull()).select(*RECORD_ID, "timestamp"))
+    per_day = (raw.where(F.col("value").isNotNull()).select(*RECORD_ID, "timestamp")
                .groupBy(day).agg(F.count(F.lit(1)).alias("records")))
     rej = _rejects(raw).groupBy(day, "reason").agg(F.count(F.lit(1)).alias("rejects"))
     return (rej.join(per_day, "day", "inner")
@@ -47,8 +47,7 @@ def warning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = pp.accepted_reports(raw, routes).select(
         *RECORD_ID, F.col("MASTER.LOG_EQUIP_CODE").alias("LOG_EQUIP_CODE"), "warnings")
     df = pp.explode_entries(df, "warnings", RECORD_ID + ["LOG_EQUIP_CODE"], "pos")
-    df = pp.once(df.select(*RECORD_ID, "LOG_EQUIP_CODE", "section", "pos", "kind"),
-                 RECORD_ID + ["section", "pos"])
+    df = df.select(*RECORD_ID, "LOG_EQUIP_CODE", "section", "pos", "kind")
     per_report = df.groupBy(*RECORD_ID, "LOG_EQUIP_CODE", "kind").agg(F.count(F.lit(1)).alias("n"))
     return (per_report.groupBy("LOG_EQUIP_CODE", "kind")
             .agg(F.sum("n").alias("warnings"), F.count(F.lit(1)).alias("reports")))
@@ -66,7 +65,6 @@ def duplicate_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = raw.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(
         *RECORD_ID, "timestamp",
         F.sha2(F.col("value"), 256).alias("digest"), F.length("value").alias("len"))
-    df = pp.once(df)
     groups = (df.groupBy("digest", "len")
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.min(F.struct("timestamp", "partition", "offset", "topic")).alias("orig"))
@@ -83,7 +81,7 @@ def resume_from_committed(spark: SparkSession, tables_dir: str,
     """Records of the raw log the group has not read yet, each once."""
     raw = tb.read_log(spark, tables_dir)
     offsets = tb.read_table(spark, tables_dir, tb.OFFSETS_TABLE)
-    return pp.once(off.unread(raw, offsets, group)).select(*RAW_COLUMNS)
+    return off.unread(raw, offsets, group).select(*RAW_COLUMNS)
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

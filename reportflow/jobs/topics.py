@@ -28,6 +28,8 @@ SUMMARY_SUBJECT_SUFFIX = "summary-value"
 SUMMARY_SCHEMA_ID = 21
 FULL_SCHEMA_ID = 22
 MAX_PAYLOAD_BYTES = 3 * 1024 * 1024
+PUBLISHED = "published"
+TOO_LARGE = "too_large"
 # The registry is configuration, not data; refuse to inline an unexpectedly large one.
 MAX_REGISTRY_ROWS = 10_000
 
@@ -48,7 +50,7 @@ def newest_summary_id(reg: dict[int, tuple[str, str]]) -> int:
 def unframe_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-tombstone summary-topic record split into frame check, schema id and payload."""
     raw = tb.read_log(spark, tables_dir, tb.SUMMARY_TABLE).where(F.col("value").isNotNull())
-    df = framing.unframe(pp.once(raw.select(*RECORD_ID, "timestamp", "value")))
+    df = framing.unframe(raw.select(*RECORD_ID, "timestamp", "value"))
     ids = F.array(*[F.lit(i) for i in sorted(registry(spark, tables_dir))])
     return df.select(*RECORD_ID, "timestamp", "magic_ok", "schema_id", "payload",
                      F.coalesce(F.array_contains(ids, F.col("schema_id")), F.lit(False))
@@ -80,7 +82,7 @@ def decode_summary_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The side output of decoding: records that do not decode, with the reason."""
     df, _ = _decoded_with_status(spark, tables_dir)
-    raw = pp.once(tb.read_log(spark, tables_dir, tb.SUMMARY_TABLE).select(*RECORD_ID, "value"))
+    raw = tb.read_log(spark, tables_dir, tb.SUMMARY_TABLE).select(*RECORD_ID, "value")
     bad = df.where(F.col("status").isNotNull()).select(*RECORD_ID, F.col("status").alias("reason"))
     return bad.join(raw, RECORD_ID, "inner")
 
@@ -175,24 +177,39 @@ def _payloads(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
 def publish(payloads: DataFrame, root: str, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """Write payloads that fit as keyless gzip-compressed topic records; divert the rest.
 
-    Records over ``max_bytes`` go to ``root/rejects`` with reason
-    ``too_large``. Both outputs are idempotent appends keyed by the source
-    record, so a replay adds nothing. Returns the published records.
+    One pass writes both outcomes, so the payloads are built once: records
+    land under ``root/outcome=published`` and records over ``max_bytes`` under
+    ``root/outcome=too_large`` with their size and no value. The write is an
+    idempotent append keyed by the source record, so a replay adds nothing.
+    Returns the published records.
     """
     spark = payloads.sparkSession
-    sized = payloads.withColumn("_size", F.octet_length("value"))
-    source = [F.col(c).alias(f"source_{c}") for c in RECORD_ID]
+    size = F.octet_length("value")
+    fits = size <= max_bytes
+    out = payloads.select(
+        *[F.col(c).alias(f"source_{c}") for c in RECORD_ID],
+        F.lit(None).cast(T.BinaryType()).alias("key"),
+        F.when(fits, F.col("value")).alias("value"),
+        size.alias("bytes"),
+        F.when(fits, F.lit(PUBLISHED)).otherwise(F.lit(TOO_LARGE)).alias("outcome"))
     keys = [f"source_{c}" for c in RECORD_ID]
-    fits = sized.where(F.col("_size") <= max_bytes).select(
-        *source, F.lit(None).cast(T.BinaryType()).alias("key"), "value")
-    big = sized.where(F.col("_size") > max_bytes).select(
-        *source, F.lit("too_large").alias("reason"), F.col("_size").alias("bytes"))
-    for df, sub in ((fits, "records"), (big, "rejects")):
-        path = f"{root}/{sub}"
-        if lake.has_data(spark, path):
-            df = df.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
-        df.write.mode("append").option("compression", "gzip").parquet(path)
-    return spark.read.parquet(f"{root}/records")
+    if lake.has_data(spark, root):
+        out = out.join(spark.read.parquet(root).select(*keys), keys, "left_anti")
+    out.write.mode("append").option("compression", "gzip").partitionBy("outcome").parquet(root)
+    return published(spark, root)
+
+
+def published(spark: SparkSession, root: str) -> DataFrame:
+    """The records of a topic folder written by :func:`publish`."""
+    return (spark.read.parquet(root).where(F.col("outcome") == PUBLISHED)
+            .select("source_topic", "source_partition", "source_offset", "key", "value"))
+
+
+def publish_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The side output of :func:`publish`: records not published, with reason and size."""
+    return (spark.read.parquet(root).where(F.col("outcome") != PUBLISHED)
+            .select("source_topic", "source_partition", "source_offset",
+                    F.col("outcome").alias("reason"), "bytes"))
 
 
 def publish_summary_topic(spark: SparkSession, tables_dir: str, root: str | None = None,

@@ -3,8 +3,8 @@
 ``raw log -> classify -> sections -> lines -> layout -> measurements, pairs ->
 MASTER and DETAIL``. No step shuffles: each record is handled alone, so the
 plan runs in one stage per input split, in batch and in a stream alike.
-Record copies (the same log record landed twice) are removed by each consumer
-after it has narrowed the rows to the columns it needs (see :func:`once`).
+Record copies (the same log record landed twice) are removed when the log is
+read (:func:`reportflow.sources.tables.read_log`), before any parsing.
 """
 
 from __future__ import annotations
@@ -24,17 +24,6 @@ def _all_markers():
     return (F.col("i_init") > 0) & (F.col("i_test") > 0) & (F.col("i_end") > 0)
 
 
-def once(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Keep one row per record (or per ``keys``).
-
-    Copies of a log record are equal in every column, so any copy may stand
-    for the record. ``dropDuplicates`` keeps the optimizer free to prune
-    columns a consumer does not read, so the shuffle carries only the columns
-    actually used downstream.
-    """
-    return df.dropDuplicates(keys or RECORD_ID)
-
-
 def explode_entries(df: DataFrame, array_col: str, keep: list[str], marker: str) -> DataFrame:
     """One row per element of an array-of-struct column, beside the ``keep`` columns.
 
@@ -65,7 +54,7 @@ def sectioned(raw: DataFrame) -> DataFrame:
 
 
 def accepted_reports(raw: DataFrame, routes=None, fields: list[str] = SUMMARY_FIELDS) -> DataFrame:
-    """One row per accepted record (copies kept) with every parse product.
+    """One row per accepted record with every parse product.
 
     Columns: topic, partition, offset, key, timestamp, test_code, layout,
     clean, boot/header/body/tail, their ``*_lines`` arrays, ``measurements``,
@@ -83,22 +72,21 @@ def accepted_reports(raw: DataFrame, routes=None, fields: list[str] = SUMMARY_FI
 
 def full_messages(raw: DataFrame, routes=None, fields: list[str] = SUMMARY_FIELDS) -> DataFrame:
     """One row per accepted record: its identity, key, timestamp, test code, MASTER and DETAIL."""
-    return once(accepted_reports(raw, routes, fields)
-                .select(*CARRIED, "test_code", "MASTER", "DETAIL"))
+    return accepted_reports(raw, routes, fields).select(*CARRIED, "test_code", "MASTER", "DETAIL")
 
 
 def master_rows(raw: DataFrame, routes=None, fields: list[str] = SUMMARY_FIELDS) -> DataFrame:
-    """Accepted records (copies kept): identity, key, timestamp, fixed fields and ADDITIONAL_INFO."""
+    """Accepted records: identity, key, timestamp, fixed fields and ADDITIONAL_INFO."""
     return accepted_reports(raw, routes, fields).select(*CARRIED, "MASTER.*")
 
 
 def master_records(raw: DataFrame, routes=None, fields: list[str] = SUMMARY_FIELDS) -> DataFrame:
     """One row per accepted record: identity, key, timestamp, fixed fields and ADDITIONAL_INFO."""
-    return once(master_rows(raw, routes, fields))
+    return master_rows(raw, routes, fields)
 
 
 def measurement_rows_long(raw: DataFrame, routes=None) -> DataFrame:
-    """Long table of measurements of accepted records (one row per entry, copies kept).
+    """Long table of measurements of accepted records (one row per entry).
 
     Columns: topic, partition, offset, section, pos, detail_pos, the nine CSV
     fields, INSP_DTL_SEQ, IS_FINAL and RF_INFO.
@@ -107,8 +95,8 @@ def measurement_rows_long(raw: DataFrame, routes=None) -> DataFrame:
 
 
 def measurement_detail(raw: DataFrame, routes=None) -> DataFrame:
-    """One row per measurement of an accepted record, copies removed."""
-    return once(measurement_rows_long(raw, routes), RECORD_ID + ["detail_pos"])
+    """One row per measurement of an accepted record."""
+    return measurement_rows_long(raw, routes)
 
 
 def measurements_with_master(raw: DataFrame, routes, columns: list[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reportflow.operators.records import distinct_records
 from reportflow.schemas import RAW_SCHEMA
 
 RAW_TABLE = "station_reports"
@@ -40,5 +41,5 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_log(spark: SparkSession, tables_dir: str, name: str = RAW_TABLE) -> DataFrame:
-    """Read a landed message-log table with the Kafka source's columns."""
-    return spread(spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, name)))
+    """Read a landed message-log table with the Kafka source's columns, each record once."""
+    return distinct_records(spread(spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, name))))

@@ -81,3 +81,19 @@ def test_stream_lake_equals_batch_lake_from_the_committed_position(spark, small)
     todo = off.unread(summary, offsets, "summary-lake").select("topic", "partition", "offset")
     want = _sorted(batch.join(todo, ["topic", "partition", "offset"], "left_semi"))
     assert got == want and len(got) > 0
+
+
+def test_publish_diverts_payloads_over_the_cap_and_replays_add_nothing(spark, small):
+    payloads = topics._payloads(spark, small, "summary").cache()
+    sizes = sorted(r.n for r in payloads.select(F.octet_length("value").alias("n")).collect())
+    cap = sizes[len(sizes) // 2]
+    root = tempfile.mkdtemp(prefix="topic-")
+    first = _sorted(topics.publish(payloads, root, max_bytes=cap))
+    second = _sorted(topics.publish(payloads, root, max_bytes=cap))
+    assert first == second
+    rejects = topics.publish_rejects(spark, root).collect()
+    assert len(first) == sum(1 for n in sizes if n <= cap)
+    assert len(rejects) == sum(1 for n in sizes if n > cap)
+    assert all(r.reason == "too_large" and r.bytes > cap for r in rejects)
+    assert all(len(r.value) <= cap and r.key is None for r in first)
+    payloads.unpersist()
