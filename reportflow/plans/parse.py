@@ -36,6 +36,18 @@ def explode_entries(df: DataFrame, array_col: str, keep: list[str], marker: str)
               .where(F.col(marker).isNotNull()))
 
 
+def computed_once(df: DataFrame, keep: list[str], fields: list) -> DataFrame:
+    """``keep`` beside ``fields`` (columns), each field evaluated once per row.
+
+    A filter on a derived column is pushed below the projection that derives
+    it, with the derivation copied into the filter once per reference, so a
+    filter reading two summary fields would build the summary pivot three
+    times. Emitting the fields through a one-element ``inline_outer`` keeps
+    filters on them above the generator, which evaluates its input once.
+    """
+    return df.select(*keep, F.inline_outer(F.array(F.struct(*fields))))
+
+
 def classified(raw: DataFrame) -> DataFrame:
     """Every non-tombstone record with its test code, text, clean text and reject reason."""
     return rp.classify(raw)
@@ -77,7 +89,7 @@ def full_messages(raw: DataFrame, routes=None, fields: list[str] = SUMMARY_FIELD
 
 def master_rows(raw: DataFrame, routes=None, fields: list[str] = SUMMARY_FIELDS) -> DataFrame:
     """Accepted records: identity, key, timestamp, fixed fields and ADDITIONAL_INFO."""
-    return accepted_reports(raw, routes, fields).select(*CARRIED, "MASTER.*")
+    return computed_once(accepted_reports(raw, routes, fields), CARRIED, ["MASTER.*"])
 
 
 def master_records(raw: DataFrame, routes=None, fields: list[str] = SUMMARY_FIELDS) -> DataFrame:
@@ -104,6 +116,6 @@ def measurements_with_master(raw: DataFrame, routes, columns: list[str]) -> Data
 
     Both come from the same parse of the same row, so no join is needed.
     """
-    df = accepted_reports(raw, routes)
-    df = df.select(*RECORD_ID, *[F.col("MASTER")[c].alias(c) for c in columns], "measurements")
+    df = computed_once(accepted_reports(raw, routes), RECORD_ID,
+                       [*[F.col("MASTER")[c].alias(c) for c in columns], "measurements"])
     return explode_entries(df, "measurements", RECORD_ID + columns, "pos")

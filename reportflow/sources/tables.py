@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportflow.operators.records import distinct_records
+from reportflow.operators.records import ROW_IDENTITY, distinct_records, with_row_identity
 from reportflow.schemas import RAW_SCHEMA
 
 RAW_TABLE = "station_reports"
@@ -41,5 +41,10 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_log(spark: SparkSession, tables_dir: str, name: str = RAW_TABLE) -> DataFrame:
-    """Read a landed message-log table with the Kafka source's columns, each record once."""
-    return distinct_records(spread(spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, name))))
+    """Read a landed message-log table with the Kafka source's columns, each record once.
+
+    Copies are told apart by their place in the landed files, so the record
+    values are read once and never shuffled to remove copies.
+    """
+    scan = with_row_identity(spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, name)))
+    return distinct_records(spread(scan), identity=ROW_IDENTITY)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from reportflow.operators.records import distinct_records
+from reportflow.operators.records import ROW_IDENTITY, distinct_records, with_row_identity
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_copies_removed_on_broadcast_and_shuffle_paths(spark):
+def _landed(spark):
     rows = []
     for i in range(400):
         value = None if i % 11 == 0 else (b"" if i % 13 == 0 else f"r{i}".encode())
@@ -18,8 +18,11 @@ def test_copies_removed_on_broadcast_and_shuffle_paths(spark):
         # One record landed many times, a few landed twice, the rest once.
         copies = 25 if i == 7 else (2 if i % 17 == 0 else 1)
         rows.extend([row] * (copies - 1))
-    df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
-    df = df.repartition(5)
+    return spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+
+
+def test_copies_removed_on_broadcast_and_shuffle_paths(spark):
+    df = _landed(spark).repartition(5)
     want = _rows(df.dropDuplicates(["topic", "partition", "offset"]))
     assert len(want) == 400
     assert _rows(distinct_records(df)) == want
@@ -30,3 +33,16 @@ def test_no_copies_passes_the_input_through(spark):
     df = spark.createDataFrame([("t", 0, i, b"x") for i in range(50)],
                                "topic string, partition int, offset long, value binary")
     assert distinct_records(df) is df
+
+
+def test_copies_told_apart_by_their_place_in_the_files(spark, tmp_path):
+    path = str(tmp_path / "landed")
+    _landed(spark).repartition(4).write.parquet(path)
+    df = spark.read.parquet(path)
+    want = _rows(df.dropDuplicates(["topic", "partition", "offset"]))
+    assert len(want) == 400
+    scan = with_row_identity(spark.read.parquet(path))
+    got = distinct_records(scan, identity=ROW_IDENTITY)
+    assert got.columns == df.columns
+    assert _rows(got) == want
+    assert _rows(distinct_records(scan, max_broadcast=3, identity=ROW_IDENTITY)) == want
