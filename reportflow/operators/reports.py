@@ -1,7 +1,7 @@
-"""Record-level steps: tombstones, duplicates, test code, decoding, comments, sections.
+"""Record-level steps: tombstones, test code, decoding, comments, sections.
 
-All steps are narrow (one row in, at most one row out) except
-:func:`distinct_records`, which shuffles on the record identity.
+All steps are narrow (one row in, at most one row out); landed copies are
+removed before them, when the log is read.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.functions import text as tx
-from reportflow.schemas import RECORD_ID
 
 MARKERS = ["#INIT", "#TEST", "#END"]
 SECTIONS = ["boot", "header", "body", "tail"]
@@ -21,19 +20,6 @@ MAX_INLINE_ROUTES = 10_000
 REJECT_REASONS = ["missing_test_code", "invalid_utf8", "missing_marker"]
 
 
-def distinct_records(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Keep each log record once.
-
-    Copies of a record share ``(topic, partition, offset)`` and are equal in
-    every column, so any copy may stand for the record. Pass ``columns`` to
-    shuffle only those columns (the identity is always kept).
-    """
-    if columns is not None:
-        keep = list(dict.fromkeys(RECORD_ID + list(columns)))
-        raw = raw.select(*keep)
-    return raw.dropDuplicates(RECORD_ID)
-
-
 def drop_tombstones(raw: DataFrame) -> DataFrame:
     """Drop records whose value is NULL; empty values stay (they are rejected later)."""
     return raw.where(F.col("value").isNotNull())
