@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportflow.functions import text as tx
-from reportflow.operators.ordering import number_within_groups
+from reportflow.operators.ordering import cut_lineage, number_within_groups
 from reportflow.plans import parse as pp
 from reportflow.schemas import RECORD_ID, SUMMARY_FIELDS
 from reportflow.sources import tables as tb
@@ -155,6 +155,11 @@ def station_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(F.col("RESULT") == "FAIL").alias("failed")))
 
 
+# Most control limits (test code and item pairs) broadcast to every task:
+# some 100 bytes each, so about 100 MB at the bound.
+MAX_BROADCAST_ITEMS = 1_000_000
+
+
 def _limits(rows: DataFrame) -> DataFrame:
     sd = F.stddev_samp("value")
     return (rows.groupBy("TESTCODE", "Test_Conditions")
@@ -168,16 +173,23 @@ def spc_control_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _limits(_final_body_rows(spark, tables_dir, ["TESTCODE"]))
 
 
-def out_of_control_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def out_of_control_measurements(spark: SparkSession, tables_dir: str,
+                                max_broadcast: int = MAX_BROADCAST_ITEMS) -> DataFrame:
     """Final numeric measurements outside their item's three-sigma control limits.
 
-    The limits are an aggregate of the same rows; both sides read one shuffled
-    copy of the rows (the exchange is reused), and the join is on per-item
-    totals, so a hot item is not a hot join key on the small side.
+    The limits (one row per test code and item, aggregated map-side) are
+    written to the checkpoint folder and counted. Up to ``max_broadcast`` of
+    them are broadcast, so the measurements are compared where they are
+    parsed and never shuffled; a hot item costs no single task more than its
+    share of the scan. Past the bound the measurements are shuffled by item
+    and adaptive execution splits skewed items.
     """
     rows = _final_body_rows(spark, tables_dir, ["TESTCODE", "LOG_EQUIP_CODE"])
     lim = _limits(rows).where(F.col("lcl").isNotNull()).select(
         F.col("TESTCODE").alias("_code"), F.col("Test_Conditions").alias("_item"), "lcl", "ucl")
+    lim = cut_lineage(lim)
+    if lim.limit(max_broadcast + 1).count() <= max_broadcast:
+        lim = F.broadcast(lim)
     cond = rows["TESTCODE"].eqNullSafe(lim["_code"]) & (rows["Test_Conditions"] == lim["_item"])
     out = rows.join(lim, cond, "inner").where((F.col("value") < F.col("lcl"))
                                              | (F.col("value") > F.col("ucl")))
