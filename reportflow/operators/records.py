@@ -49,6 +49,7 @@ def distinct_records(df: DataFrame, keys: list[str] = RECORD_ID,
         return _keep_chosen_copy(df, keys, max_broadcast, identity)
     repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
                 .where(F.col("_copies") > 1).select(*keys))
+    repeated = cut_lineage(repeated)
     n = repeated.limit(max_broadcast + 1).count()
     if n == 0:
         return df
