@@ -103,6 +103,13 @@ class Words:
 
 def split_words(texts: Texts, lower: bool = False) -> Words:
     """Words are runs of bytes other than space and 0x09 to 0x0D; with ``lower``, A-Z count as a-z."""
+    if len(texts.data) > 4 * PIECE_BYTES and len(texts) > 1:  # bounds the memory; a word's hash does not depend on its place
+        half = min(len(texts) - 1, max(1, int(np.searchsorted(texts.offsets, texts.offsets[-1] // 2))))
+        cut = texts.offsets[half]
+        one = split_words(Texts(0, half, texts.data[:cut], texts.offsets[:half + 1]), lower)
+        two = split_words(Texts(half, len(texts), texts.data[cut:], texts.offsets[half:] - cut), lower)
+        return Words(np.append(one.start, two.start + cut), np.append(one.end, two.end + cut), np.append(one.hashes, two.hashes),
+                     np.append(one.bounds, two.bounds[1:] + len(one.start)))
     data = texts.data
     space = np.empty(len(data) + 1, bool)
     space[0] = True
