@@ -22,9 +22,11 @@ from reportflow.llm.hashing import Texts, mix, pieces, prefix_sums, run_hash, sp
 from reportflow.llm.storage import keep
 
 BANDS, ROWS = 40, 6
+#: How often each document is compared with one leading document before all pairs that are still apart.
+TURNS = 2
 #: A signature holds the lowest bit of each minimum. At likeness 0.8 a tenth of the 240 bits differ
-#: (24, deviation 4.6); more than 54 differ less than once in 10^9.
-MAX_BITS_APART = 54
+#: (24, deviation 4.6); more than 48 differ about once in 10^7.
+MAX_BITS_APART = 48
 SHINGLE_WORDS = 4
 LIKENESS_PERCENT = 80
 
@@ -132,9 +134,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     component_id and are kept. Columns other than doc_id and text are ignored.
 
     Documents with equal sets are first joined to the smallest of them. Then
-    every bucket links its members to its smallest member, which settles large
-    groups with few pairs; only pairs that this leaves in different components
-    are compared next. No bucket is capped or dropped.
+    each is compared with the member of its buckets that meets most others, which settles large groups with few pairs; all pairs of a bucket
+    that this leaves in different components are compared next. No bucket is capped or dropped.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     signed = keep(texts.mapInArrow(_sign, SIGNATURES), "signatures")
@@ -145,31 +146,46 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                   .dropDuplicates(["set_a", "set_b"]).select("doc_id", "bands", "bits"), "unique-sets")
 
     rows = unique.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader")).where("n > 1")
-    members = keep(rows.join(keep(shared.drop("n"), "buckets"), "bucket"), "members")
+    shared = keep(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    members = keep(rows.join(shared, "bucket"), "members")
+    # the text that others were edited from meets more of them than they meet one another, so it leads its buckets
+    weights = keep(members.groupBy("doc_id").agg(F.sum("n").alias("weight")), "weights")
+    leader = F.max(F.struct("weight", (-F.col("doc_id")).alias("id")))
+    leaders = members.join(weights, "doc_id").groupBy("bucket").agg(leader.alias("first"))
+    leaders = leaders.select("bucket", (-F.col("first.id")).alias("leader"), F.col("first.weight").alias("weight"))
+    members = keep(members.drop("n").join(keep(leaders, "leaders"), "bucket"), "members")
     wanted = keep(members.select("doc_id").distinct(), "wanted")
     sets = keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_list_sets, "doc_id long, shingles array<long>"), "sets")
     signatures = unique.select("doc_id", "bits").join(wanted, "doc_id", "left_semi")
 
-    links = keep(_confirm(members.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")),
-                          signatures, sets), "links")
-    found = connected_components(links)
-
-    def placed(table: DataFrame, column: str, name: str) -> DataFrame:
-        parts = found.select(F.col("node").alias(column), F.col("component").alias(name))
+    def placed(table: DataFrame, parts: DataFrame, column: str, name: str) -> DataFrame:
+        parts = parts.select(F.col("node").alias(column), F.col("component").alias(name))
         return table.join(parts, column, "left").withColumn(name, F.coalesce(name, column))
 
-    grouped = keep(placed(placed(members, "doc_id", "part"), "leader", "leader_part"), "grouped")
-    apart = grouped.where("part <> leader_part").select("bucket", F.col("doc_id").alias("x"), F.col("part").alias("x_part"))
-    across = (apart.join(grouped.select("bucket", "doc_id", "part"), "bucket").where("x_part <> part")
-              .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")))
-    more = keep(_confirm(across, signatures, sets), "links")
+    links, found = None, unique.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
+    for turn in range(TURNS + 1):
+        grouped = keep(placed(placed(members, found, "doc_id", "part"), found, "leader", "leader_part"), "grouped")
+        apart = grouped.where("part <> leader_part")
+        if turn < TURNS:
+            pairs = (apart.groupBy("doc_id").agg(F.max_by("leader", F.struct("weight", "leader")).alias("a"))
+                     .select("a", F.col("doc_id").alias("b")))
+        else:
+            signed_rows = grouped.select("bucket", "doc_id", "part").join(signatures, "doc_id")
+            first, second = (t.select("bucket", *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "part", "bits")))
+                             for k, t in (("a", apart.select("bucket", "doc_id", "part").join(signatures, "doc_id")), ("b", signed_rows)))
+            pairs = (first.join(second, (first.bucket == second.bucket) & (F.col("part_a") != F.col("part_b"))
+                                & (_apart("bits_a", "bits_b") <= MAX_BITS_APART))
+                     .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")))
+        new = keep(_confirm(pairs, signatures, sets), "links")
+        links = new if links is None else links.union(new)
+        if turn < TURNS:
+            found = connected_components(links)
 
     same = nodes.join(equal, ["set_a", "set_b"]).where("doc_id <> first_id").select("doc_id", "first_id")
     repeated = nodes.groupBy("doc_id").agg(F.countDistinct("set_a", "set_b").alias("n")).where("n > 1").select("doc_id")
     bridges = same.join(repeated, "doc_id", "left_semi").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    found = connected_components(links.union(more).union(bridges))
-    groups = keep(placed(equal, "first_id", "component_id"), "groups")
+    found = connected_components(links.union(bridges))
+    groups = keep(placed(equal, found, "first_id", "component_id"), "groups")
     return (signed.join(groups, ["set_a", "set_b"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
