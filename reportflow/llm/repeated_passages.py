@@ -29,7 +29,13 @@ def search_shard(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     numbers: dict[bytes, int] = {}
     text[flat] = [numbers.setdefault(w, len(numbers)) for row in words for w in row]
     text[end] = len(numbers) + np.arange(len(end))
-    row, a, b = earlier_matches(text, start, end, table.column("doc").to_numpy(), PASSAGES.window)
+    doc, anchor = table.column("doc").to_numpy(), np.unique(table.column("anchor").to_numpy(), return_inverse=True)[1]
+    # the first document with an anchor repeats none of its windows, and the last has none that others repeat
+    least, most = np.full(anchor.max() + 1, LAST), np.full(anchor.max() + 1, -LAST)
+    np.minimum.at(least, anchor, doc)
+    np.maximum.at(most, anchor, doc)
+    anchor_end = start + table.column("before").to_numpy() + PASSAGES.gram
+    row, a, b = earlier_matches(text, start, end, doc, PASSAGES.window, doc < most[anchor], doc > least[anchor], anchor_end)
     return row, a - start[row], b - start[row]
 
 

@@ -13,6 +13,10 @@ def suffix_ranks(symbols: np.ndarray, span: int, left: np.ndarray | None = None)
     With ``left``, only that many symbols of each suffix count.
     """
     ranks, done = np.unique(symbols, return_inverse=True)[1], 1
+    if left is None and len(ranks) < 1 << 21:  # three symbols fit into one number
+        next_ones = np.append(ranks + 1, [0, 0])
+        ranks = np.unique(next_ones[:-2] << 42 | next_ones[1:-1] << 21 | next_ones[2:], return_inverse=True)[1]
+        done = 3
     while done < span and ranks.max(initial=0) + 1 < len(ranks):
         after = np.zeros(len(ranks), np.int64)
         after[:-done] = ranks[done:] + 1
@@ -54,10 +58,10 @@ class FMIndex:
     Every document's symbols must be followed by a separator that occurs once.
     """
 
-    def __init__(self, text: np.ndarray, owner: np.ndarray, span: int):
+    def __init__(self, text: np.ndarray, owner: np.ndarray, span: int, kinds: int):
         order = np.argsort(suffix_ranks(text, span))
-        self.tree = WaveletMatrix(text[order - 1], int(text.max()))
-        size = np.bincount(text)
+        self.tree = WaveletMatrix(text[order - 1], kinds)
+        size = np.bincount(text, minlength=kinds)
         self.first = np.cumsum(size) - size
         self.base = self.tree.descend(np.arange(len(size)), np.zeros(len(size), np.int64))
         self.least = [owner[order]]  # smallest owner of 1, 2, 4, ... rows from each row on
@@ -67,8 +71,9 @@ class FMIndex:
 
     def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows that start with ``symbol`` and go on as the rows from ``low`` to before ``high``."""
+        found = self.tree.descend(np.concatenate([symbol, symbol]), np.concatenate([low, high]))
         shift = self.first[symbol] - self.base[symbol]
-        return self.tree.descend(symbol, low) + shift, self.tree.descend(symbol, high) + shift
+        return found[:len(low)] + shift, found[len(low):] + shift
 
     def least_owner(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Smallest owner among the rows from ``low`` to before ``high`` (not empty)."""
@@ -79,46 +84,72 @@ class FMIndex:
             out[own] = np.minimum(self.least[k][low[own]], self.least[k][high[own] - (1 << int(k))])
         return out
 
-    def match_back(self, text: np.ndarray, end: np.ndarray, floor: np.ndarray, searcher: np.ndarray) -> np.ndarray:
-        """Start of the longest string that ends before ``end``, does not reach below ``floor`` and has a smaller owner."""
-        at, low, high = end.copy(), np.zeros(len(end), np.int64), np.full(len(end), len(self.least[0]))
-        active = np.flatnonzero(at > floor)
-        while len(active):
-            a, b = self.extend(text[at[active] - 1], low[active], high[active])
-            good = b > a
-            good[good] = self.least_owner(a[good], b[good]) < searcher[active[good]]
-            active = active[good]
-            low[active], high[active] = a[good], b[good]
-            at[active] -= 1
-            active = active[at[active] > floor[active]]
-        return at
 
+#: Symbols from a mismatch on that are looked up first; they seldom occur where the match went on.
+PROBE = 4
+#: Purposes of a search: the longest match that ends at a place; whether a match holds a given place.
+MATCH, END = 0, 1
 
-def earlier_matches(text: np.ndarray, start: np.ndarray, end: np.ndarray, owner: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """Matching statistics of documents against the smaller-owned ones among them.
+
+def earlier_matches(text: np.ndarray, start: np.ndarray, end: np.ndarray, owner: np.ndarray, least: int,
+                    indexed: np.ndarray, searched: np.ndarray, until: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Matching statistics of the documents ``searched`` against those ``indexed`` that have a smaller owner.
 
     Document i is text[start[i]:end[i]], followed by a separator of its own.
     Returns document, start and end of matches that together cover every
-    string of ``least`` symbols that also occurs in a document of a smaller owner.
+    string of ``least`` symbols that ends at ``until[i]`` or later and also
+    occurs in such a document.
     """
-    index = FMIndex(text, np.repeat(owner, end - start + 1), int((end - start).max(initial=0)) + 1)
-    at, out = end.copy(), []
-    active = np.flatnonzero(at - start >= least)
+    size = end - start + 1
+    own_text = np.repeat(indexed, size)
+    if not own_text.any():
+        return (np.zeros(0, np.int64),) * 3
+    index = FMIndex(text[own_text], np.repeat(owner, size)[own_text], int(size.max()), int(text.max()) + 1)
+    rows = int(own_text.sum())
+    stop, until, n = end.copy(), np.maximum(until, start + least), len(start)
+    # the search under way in each document: its purpose, lowest place, present place and rows
+    task, floor, at = np.zeros(n, np.int8), start.copy(), end.copy()
+    rows_from, rows_to = np.zeros(n, np.int64), np.full(n, rows)
+    low, high, stop_tried, out = start.copy(), end.copy(), end.copy(), []
+
+    def begin(which: np.ndarray, purpose: int, place: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        task[which], at[which], floor[which], rows_from[which], rows_to[which] = purpose, place, lowest, 0, rows
+        return which
+
+    active = np.flatnonzero(searched & (stop >= until))
     while len(active):
-        e, s, own = at[active], start[active], owner[active]
-        begin = index.match_back(text, e, s, own)
-        long = e - begin >= least
-        out.append((active[long], begin[long], e[long]))
-        more = begin > s
-        active, begin, e, own = active[more], begin[more] - 1, e[more], own[more]
-        # a match that holds ``begin`` ends where text[begin:end] still occurs: halve towards the last such end
-        low, high = begin.copy(), np.minimum(e - 1, begin + least)
-        while (unsure := np.flatnonzero(low < high)).size:
-            middle = (low[unsure] + high[unsure] + 1) // 2
-            held = index.match_back(text, middle, begin[unsure], own[unsure]) == begin[unsure]
-            low[unsure[held]], high[unsure[~held]] = middle[held], middle[~held] - 1
-        at[active] = low
-        active = active[at[active] - start[active] >= least]
+        a, b = index.extend(text[at[active] - 1], rows_from[active], rows_to[active])
+        good = b > a
+        good[good] = index.least_owner(a[good], b[good]) < owner[active[good]]
+        grown = active[good]
+        rows_from[grown], rows_to[grown] = a[good], b[good]
+        at[grown] -= 1
+        going = at[grown] > floor[grown]
+        ended, going = np.concatenate([active[~good], grown[~going]]), [grown[going]]
+        if len(ended):
+            whole = ended[task[ended] == MATCH]
+            long = whole[stop[whole] - at[whole] >= least]
+            out.append((long, at[long], stop[long]))
+            # a further match holds the place that broke this one: find the last end up to which the text from there occurs
+            whole = whole[at[whole] > start[whole]]
+            low[whole] = at[whole] - 1
+            high[whole] = np.minimum(stop[whole] - 1, low[whole] + least)
+            tried = ended[task[ended] != MATCH]
+            held = at[tried] == floor[tried]
+            low[tried[held]], high[tried[~held]] = stop_tried[tried[held]], stop_tried[tried[~held]] - 1
+            asked = np.concatenate([whole, tried])
+            asked = asked[high[asked] >= until[asked]]
+            open_ = asked[low[asked] < high[asked]]
+            probe = (low[open_] + high[open_] + 1) // 2
+            first = task[open_] == MATCH
+            probe[first] = np.minimum(low[open_] + PROBE, high[open_])[first]
+            stop_tried[open_] = probe
+            lowest = np.where(first, low[open_], floor[open_])
+            going.append(begin(open_, END, probe, lowest))
+            settled = asked[low[asked] >= high[asked]]
+            stop[settled] = low[settled]
+            going.append(begin(settled, MATCH, stop[settled], start[settled]))
+        active = np.concatenate(going)
     return tuple(np.concatenate([o[i] for o in out] or [np.zeros(0, np.int64)]) for i in range(3))
 
 
