@@ -41,7 +41,12 @@ def search_shard(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.flatnonzero(np.diff(group, prepend=-1))[group]
     other = (doc != doc[first]) | (key != key[first]) | (place != place[first]) | (table.column("copies").to_numpy()[row] > 1)
     again = np.bincount(group, other)[group] > 0
-    return row[again], offset[again], offset[again] + window
+    row, offset = row[again], offset[again]
+    order = np.lexsort((offset, row))
+    row, offset = row[order], offset[order]
+    new = np.append(True, (row[1:] != row[:-1]) | (offset[1:] > offset[:-1] + window))[:len(row)]
+    last = np.append(new[1:], True)[:len(row)]
+    return row[new], offset[new], offset[last] + window
 
 
 def remove_repeated_strings(documents: DataFrame) -> DataFrame:
