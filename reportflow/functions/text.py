@@ -39,7 +39,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 KEY_SPECIAL_CHARS = " /-().\\"
 
 DATE_PATTERN = r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$"
-TIME_PATTERN = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIME_PATTERN = r"^([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 
 def ws_trim(col: Column) -> Column:

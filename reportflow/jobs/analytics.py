@@ -161,9 +161,12 @@ MAX_BROADCAST_ITEMS = 1_000_000
 
 
 def _limits(rows: DataFrame) -> DataFrame:
-    sd = F.stddev_samp("value")
+    # sums of equal values round; such an item has that value as its mean and no spread
+    constant = F.min("value") == F.max("value")
+    mean = F.when(constant, F.min("value")).otherwise(F.avg("value"))
+    sd = F.when(constant & (F.count("value") > 1), 0.0).otherwise(F.stddev_samp("value"))
     return (rows.groupBy("TESTCODE", "Test_Conditions")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), sd.alias("sd"))
+            .agg(F.count(F.lit(1)).alias("n"), mean.alias("mean"), sd.alias("sd"))
             .withColumn("lcl", F.col("mean") - 3 * F.col("sd"))
             .withColumn("ucl", F.col("mean") + 3 * F.col("sd")))
 
@@ -205,15 +208,18 @@ def station_item_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = _final_body_rows(spark, tables_dir, ["TESTCODE", "LOG_EQUIP_CODE"])
     st = rows.groupBy("TESTCODE", "Test_Conditions", "LOG_EQUIP_CODE").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("station_mean"),
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("_low"), F.max("value").alias("_high"),
+        F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value")).alias("station_mean"),
         (F.var_pop("value") * F.count(F.lit(1))).alias("m2"))
     item = Window.partitionBy("TESTCODE", "Test_Conditions")
     fleet_n = F.sum("n").over(item)
-    st = st.withColumn("fleet_mean", F.sum(F.col("n") * F.col("station_mean")).over(item) / fleet_n)
+    constant = F.min("_low").over(item) == F.max("_high").over(item)
+    st = st.withColumn("fleet_mean", F.when(constant, F.min("_low").over(item))
+                       .otherwise(F.sum(F.col("n") * F.col("station_mean")).over(item) / fleet_n))
     st = st.withColumn("_fleet_m2", F.sum(F.col("m2") + F.col("n") * F.pow(
         F.col("station_mean") - F.col("fleet_mean"), 2)).over(item))
     fleet_sd = F.when(fleet_n > 1, F.sqrt(F.greatest(F.col("_fleet_m2"), F.lit(0.0)) / (fleet_n - 1)))
-    st = st.withColumn("_fleet_sd", fleet_sd)
+    st = st.withColumn("_fleet_sd", F.when(~constant, fleet_sd))
     off = F.col("station_mean") - F.col("fleet_mean")
     return st.select("TESTCODE", "Test_Conditions", "LOG_EQUIP_CODE", "n", "station_mean",
                      "fleet_mean", off.alias("offset"),

@@ -2,24 +2,20 @@
 
 A window partitioned by the group puts every row of a group into one task, so
 a station that sends a third of all reports would sort a third of the data in
-one task. Here the rows are instead sorted globally (range partitioning splits
-a hot group across many tasks), numbered inside each task, and each group's
-count in earlier tasks is added from a small per-(group, task) summary.
+one task. Here each row falls into a bucket that rises with the order, such as
+the hour of a test. Rows are numbered within group and bucket, and the group's
+counts in earlier buckets are added from a small summary.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint into the session's checkpoint folder when one is configured.
-
-    Without one the plan is returned as is: its two uses below share one
-    range exchange (Spark reuses identical exchanges), so the numbering is
-    still consistent.
-    """
+    """Checkpoint into the session's checkpoint folder when one is configured; else the plan stays as it is."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
@@ -34,20 +30,21 @@ def number_within_groups(df: DataFrame, groups: list[str], order: list[str],
     """Add ``out``: the 1-based rank of each row within its group by ``order``.
 
     ``groups + order`` must identify a row. NULL group values form a group of
-    their own. Costs one range shuffle of the rows, one aggregation to a
-    summary of (group, task) pairs and a join back on (group, task), which
-    cannot be skewed because a task's share of a group is bounded by the task.
+    their own, and NULLs come first in the order. The first column of ``order``
+    gives the bucket: a timestamp its hour, any other type its value. Nothing
+    is sampled, so the ranks are right on any session.
     """
-    s = df.orderBy(*groups, *order).withColumn("_mid", F.monotonically_increasing_id())
-    s = cut_lineage(s).withColumn("_pid", F.shiftright("_mid", 33))
-    summ = s.groupBy(*groups, "_pid").agg(F.min("_mid").alias("_m0"), F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    summ = summ.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    summ = summ.select(*[F.col(g).alias(f"_g_{g}") for g in groups], F.col("_pid").alias("_g_pid"),
-                       "_m0", "_before")
-    cond = F.col("_pid") == F.col("_g_pid")
-    for g in groups:
+    first = F.col(order[0])
+    if isinstance(df.schema[order[0]].dataType, TimestampType):
+        first = F.floor(F.unix_seconds(first) / 3600)
+    rows = df.withColumn("_bucket", first)
+    sizes = rows.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(*(F.col(g).alias(f"_g_{g}") for g in groups), F.col("_bucket").alias("_g__bucket"),
+                         F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(*order))
+    cond = F.lit(True)
+    for g in [*groups, "_bucket"]:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
-    joined = s.join(summ, cond, "inner")
-    ranked = joined.withColumn(out, (F.col("_before") + F.col("_mid") - F.col("_m0") + 1).cast("int"))
-    return ranked.drop("_mid", "_pid", "_m0", "_before", "_g_pid", *[f"_g_{g}" for g in groups])
+    ranked = rows.withColumn("_own", own).join(sizes, cond).withColumn(out, (F.col("_before") + F.col("_own")).cast("int"))
+    return ranked.drop("_bucket", "_own", "_before", "_g__bucket", *[f"_g_{g}" for g in groups])
