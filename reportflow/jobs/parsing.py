@@ -130,10 +130,7 @@ def master_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record that cannot be parsed, with its first failure reason and raw bytes."""
-    df = pp.classified(_raw(spark, tables_dir))
-    df = rp.keep_rows(df.select(*RECORD_ID, "test_code", "reason", "detail", "value"),
-                      F.col("reason").isNotNull())
-    return df
+    return pp.rejected(_raw(spark, tables_dir)).drop("timestamp")
 
 
 def summary_line_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.functions import avro
 from reportflow.jobs import topics as tp
+from reportflow.operators.ordering import cut_lineage
 from reportflow.plans import parse as pp
-from reportflow.schemas import RECORD_ID, avro_to_spark
-from reportflow.sources import framing
+from reportflow.schemas import RECORD_ID
 from reportflow.sources import lake
 from reportflow.sources import offsets as off
 from reportflow.sources import tables as tb
@@ -53,20 +50,50 @@ def stream_reject_counts(spark: SparkSession, tables_dir: str, root: str | None
 
 def stream_summary_lake(spark: SparkSession, tables_dir: str, root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land the summary topic stream into the day lake, from the group's committed position."""
+    """Land the summary topic stream into the day lake, from the group's committed position.
+
+    The position is fixed at the first start and stored beside the checkpoint;
+    later commits of the group do not move it. Undecodable records go to
+    ``lake-quarantine`` beside the lake. Give ``root`` to go on in another
+    application.
+    """
     root = _root(spark, tables_dir, "stream-summary-lake", root)
     reg = tp.registry(spark, tables_dir)
-    summary_ids = [i for i, (s, _) in reg.items() if s.endswith(tp.SUMMARY_SUBJECT_SUFFIX)]
-    reader_type = avro_to_spark(json.loads(reg[tp.newest_summary_id(reg)][1]))
-    decoder = avro.json_decoder({i: reg[i][1] for i in summary_ids})
-    raw = sp.read_log_stream(spark, tb.table_path(tables_dir, tb.SUMMARY_TABLE), max_files_per_trigger)
     offsets = tb.read_table(spark, tables_dir, tb.OFFSETS_TABLE)
-    df = off.unread(raw.where(F.col("value").isNotNull()), offsets, SUMMARY_GROUP)
-    df = framing.unframe(df)
-    usable = F.col("magic_ok") & F.col("schema_id").isin(*summary_ids)
-    df = df.where(usable).withColumn("_json", decoder(F.col("payload"), F.col("schema_id")))
-    df = df.where(F.col("_json").isNotNull()).withColumn("rec", F.from_json("_json", reader_type))
-    decoded = df.select(*RECORD_ID, "timestamp", *[F.col("rec")[f].alias(f) for f in reader_type.fieldNames()])
-    q = sp.start_lake(decoded, f"{root}/lake", f"{root}/checkpoint")
-    q.awaitTermination()
-    return lake.read(spark, f"{root}/lake").select(*decoded.columns, *lake.PARTITION_COLUMNS)
+    start = lake.write_once(off.positions(offsets, SUMMARY_GROUP), f"{root}/start")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        todo = off.from_positions(batch.where(F.col("value").isNotNull()), batch.sparkSession.read.parquet(start))
+        tp.land_records(tp.decode_records(todo.dropDuplicates(RECORD_ID), reg), f"{root}/lake")
+
+    raw = sp.read_log_stream(spark, tb.table_path(tables_dir, tb.SUMMARY_TABLE), max_files_per_trigger)
+    sp.start_batches(raw, write, f"{root}/checkpoint").awaitTermination()
+    landed = lake.read(spark, f"{root}/lake")
+    return landed.select(*[c for c in landed.columns if c not in lake.PARTITION_COLUMNS], *lake.PARTITION_COLUMNS)
+
+
+def stream_parse_reports(spark: SparkSession, tables_dir: str, root: str | None = None,
+                         max_bytes: int = tp.MAX_PAYLOAD_BYTES, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parse the raw log as it arrives and publish each accepted report's summary and full message.
+
+    Each batch is parsed once. Rejected records land in ``rejects`` under
+    ``root`` with their reason, messages over ``max_bytes`` in their topic's
+    side output. Every write skips what an earlier try stored, so a failure
+    between them loses and repeats nothing. Returns both topics read back.
+    """
+    root = _root(spark, tables_dir, f"stream-parse-reports-{max_bytes}", root)
+    reg = tp.registry(spark, tables_dir)
+    outputs = ("summary", "full")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = cut_lineage(batch.dropDuplicates(RECORD_ID))
+        routes = tb.read_table(batch.sparkSession, tables_dir, tb.ROUTES_TABLE)
+        lake.land(pp.rejected(records), f"{root}/rejects")
+        full = cut_lineage(pp.full_messages(records, routes))
+        for output in outputs:
+            tp.publish(tp.framed_messages(full, reg, output), f"{root}/{output}", max_bytes)
+
+    raw = sp.read_log_stream(spark, tb.table_path(tables_dir, tb.RAW_TABLE), max_files_per_trigger)
+    sp.start_batches(raw, write, f"{root}/checkpoint").awaitTermination()
+    summary, full = (tp.published(spark, f"{root}/{o}").withColumn("output", F.lit(o)) for o in outputs)
+    return summary.unionByName(full).select(*[f"source_{c}" for c in RECORD_ID], "output", "key", "value")

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from reportflow.functions import avro
 from reportflow.functions import text as tx
+from reportflow.operators.ordering import cut_lineage
 from reportflow.plans import parse as pp
 from reportflow.schemas import RECORD_ID, avro_to_spark
 from reportflow.sources import framing
@@ -57,34 +58,51 @@ def unframe_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
                      .alias("registered"))
 
 
-def _decoded_with_status(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
-    """Unframed records with ``status`` (NULL when decoded) and the decoded fields."""
-    reg = registry(spark, tables_dir)
+def decode_records(records: DataFrame, reg: dict[int, tuple[str, str]]) -> DataFrame:
+    """Summary-topic records (no tombstones) with ``schema_id``, ``reason`` and the decoded ``rec``.
+
+    ``reason`` tells why a record does not decode: ``unknown_schema`` or
+    ``bad_payload``; it is NULL for the others.
+    """
     summary_ids = [i for i, (subject, _) in reg.items() if subject.endswith(SUMMARY_SUBJECT_SUFFIX)]
     reader = avro_to_spark(json.loads(reg[newest_summary_id(reg)][1]))
     decoder = avro.json_decoder({i: reg[i][1] for i in summary_ids})
-    df = unframe_payloads(spark, tables_dir)
-    usable = F.col("magic_ok") & F.col("registered") & F.col("schema_id").isin(*summary_ids)
-    df = df.withColumn("_json", F.when(usable, decoder(F.col("payload"), F.col("schema_id"))))
-    status = (F.when(~usable, F.lit("unknown_schema"))
-              .when(F.col("_json").isNull(), F.lit("bad_payload")))
-    df = df.withColumn("status", status).withColumn("rec", F.from_json("_json", reader))
-    return df, reader.fieldNames()
+    usable = F.col("magic_ok") & F.col("schema_id").isin(*summary_ids)
+    df = framing.unframe(records).withColumn("_json", F.when(usable, decoder(F.col("payload"), F.col("schema_id"))))
+    reason = F.when(~usable, F.lit("unknown_schema")).when(F.col("_json").isNull(), F.lit("bad_payload"))
+    return df.select(*RECORD_ID, "timestamp", "schema_id", reason.alias("reason"), "value", F.from_json("_json", reader).alias("rec"))
+
+
+def decoded_rows(df: DataFrame) -> DataFrame:
+    """The records that :func:`decode_records` could decode, one column per field."""
+    return df.where(F.col("reason").isNull()).select(*RECORD_ID, "timestamp", "rec.*")
+
+
+def undecodable_rows(df: DataFrame) -> DataFrame:
+    """The records that :func:`decode_records` could not decode, with the reason and raw value."""
+    return df.where(F.col("reason").isNotNull()).select(*RECORD_ID, "timestamp", "schema_id", "reason", "value")
+
+
+def _summary_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = tb.read_log(spark, tables_dir, tb.SUMMARY_TABLE).where(F.col("value").isNotNull())
+    return decode_records(raw, registry(spark, tables_dir))
 
 
 def decode_summary_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary-topic records decoded into the newest summary schema."""
-    df, fields = _decoded_with_status(spark, tables_dir)
-    return df.where(F.col("status").isNull()).select(*RECORD_ID, "timestamp",
-                                                     *[F.col("rec")[f].alias(f) for f in fields])
+    return decoded_rows(_summary_records(spark, tables_dir))
+
+
+def quarantine_summary_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary-topic records that do not decode and so never reach the lake, with reason and raw value."""
+    return undecodable_rows(_summary_records(spark, tables_dir))
 
 
-def summary_payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The side output of decoding: records that do not decode, with the reason."""
-    df, _ = _decoded_with_status(spark, tables_dir)
-    raw = tb.read_log(spark, tables_dir, tb.SUMMARY_TABLE).select(*RECORD_ID, "value")
-    bad = df.where(F.col("status").isNotNull()).select(*RECORD_ID, F.col("status").alias("reason"))
-    return bad.join(raw, RECORD_ID, "inner")
+def land_records(df: DataFrame, root: str) -> None:
+    """Land the outcome of :func:`decode_records`: decoded rows in ``root``, the others in ``root`` + ``-quarantine``."""
+    df = cut_lineage(df)  # both writes read it
+    lake.land(undecodable_rows(df), f"{root.rstrip('/')}-quarantine")
+    lake.land(decoded_rows(df), root)
 
 
 def schema_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,11 +142,14 @@ def _lake_root(spark, tables_dir, job, root):
 
 
 def land_summary_lake(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Land decoded summary records by UTC day and return the lake read back."""
+    """Land decoded summary records by UTC day and return the lake read back.
+
+    Undecodable records land beside the lake, in ``root`` + ``-quarantine``.
+    """
     root = _lake_root(spark, tables_dir, "summary-lake", root)
-    decoded = decode_summary_payloads(spark, tables_dir)
-    lake.land(decoded, root)
-    return lake.read(spark, root).select(*decoded.columns, *lake.PARTITION_COLUMNS)
+    records = _summary_records(spark, tables_dir)
+    land_records(records, root)
+    return lake.read(spark, root).select(*decoded_rows(records).columns, *lake.PARTITION_COLUMNS)
 
 
 def roll_lake_files(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -141,9 +162,13 @@ def roll_lake_files(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 def lake_day_results(spark: SparkSession, tables_dir: str, first: dt.date | None = None,
                      last: dt.date | None = None, root: str | None = None) -> DataFrame:
-    """Records, passes and failures per day and model over a range of lake days."""
+    """Records, passes and failures per day and model over a range of lake days.
+
+    A lake that has been landed is read as it is, and only in the range's folders.
+    """
     root = _lake_root(spark, tables_dir, "summary-lake", root)
-    lake.land(decode_summary_payloads(spark, tables_dir), root)
+    if not lake.complete(spark, root):
+        land_records(_summary_records(spark, tables_dir), root)
     df = lake.read(spark, root, first, last)
     return (df.groupBy(*lake.PARTITION_COLUMNS, "MODEL")
             .agg(F.count(F.lit(1)).alias("records"),
@@ -162,11 +187,14 @@ def backfill_report_lake(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def _payloads(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
-    """Accepted records with ``value``: their summary or full message, framed Avro."""
-    reg = registry(spark, tables_dir)
+    """Accepted records of the landed log with ``value``, see :func:`framed_messages`."""
     raw = tb.read_log(spark, tables_dir)
     routes = tb.read_table(spark, tables_dir, tb.ROUTES_TABLE)
-    full = pp.full_messages(raw, routes)
+    return framed_messages(pp.full_messages(raw, routes), registry(spark, tables_dir), output)
+
+
+def framed_messages(full: DataFrame, reg: dict[int, tuple[str, str]], output: str) -> DataFrame:
+    """Parsed records with ``value``: their ``summary`` or ``full`` message, framed Avro."""
     if output == "summary":
         value = avro.framed(F.col("MASTER"), reg[SUMMARY_SCHEMA_ID][1], SUMMARY_SCHEMA_ID)
     else:
@@ -215,14 +243,14 @@ def publish_rejects(spark: SparkSession, root: str) -> DataFrame:
 def publish_summary_topic(spark: SparkSession, tables_dir: str, root: str | None = None,
                           max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """Publish each accepted report's MASTER as framed Avro under summary schema 21."""
-    root = _lake_root(spark, tables_dir, "summary-topic", root)
+    root = _lake_root(spark, tables_dir, f"summary-topic-{max_bytes}", root)
     return publish(_payloads(spark, tables_dir, "summary"), root, max_bytes)
 
 
 def publish_full_topic(spark: SparkSession, tables_dir: str, root: str | None = None,
                        max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """Publish each accepted report's MASTER and DETAIL as framed Avro under schema 22."""
-    root = _lake_root(spark, tables_dir, "full-topic", root)
+    root = _lake_root(spark, tables_dir, f"full-topic-{max_bytes}", root)
     return publish(_payloads(spark, tables_dir, "full"), root, max_bytes)
 
 

@@ -82,6 +82,12 @@ def accepted_reports(raw: DataFrame, routes=None, fields: list[str] = SUMMARY_FI
     return df.withColumn("DETAIL", ms.detail(F.col("measurements")))
 
 
+def rejected(raw: DataFrame) -> DataFrame:
+    """Every record that cannot be parsed, with its first failure reason and raw bytes."""
+    df = classified(raw).select(*RECORD_ID, "timestamp", "test_code", "reason", "detail", "value")
+    return rp.keep_rows(df, F.col("reason").isNotNull())
+
+
 def full_messages(raw: DataFrame, routes=None, fields: list[str] = SUMMARY_FIELDS) -> DataFrame:
     """One row per accepted record: its identity, key, timestamp, test code, MASTER and DETAIL."""
     return accepted_reports(raw, routes, fields).select(*CARRIED, "test_code", "MASTER", "DETAIL")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,31 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
+def complete(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` has run to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` below ``path`` unless an earlier try ended well; returns the folder of the try that did.
+
+    Each try has a folder of its own, so one that was cut off is neither
+    taken for a result nor removed.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tries = sorted(st.getPath().toString() for st in fs.listStatus(p)) if fs.exists(p) else []
+    for done in tries:
+        if complete(spark, done):
+            return done
+    new = f"{path}/try={uuid.uuid4().hex}"
+    df.write.parquet(new)
+    return new
+
+
 def land(df: DataFrame, root: str, time_col: str = "timestamp",
          max_records: int = MAX_RECORDS_PER_FILE, keys: list[str] = RECORD_ID) -> None:
     """Append the records of ``df`` not yet in the lake, partitioned by UTC day.

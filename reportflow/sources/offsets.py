@@ -29,13 +29,17 @@ def with_position(log: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     The positions table has one row per partition, so the optimizer can
     broadcast it when its measured size allows; nothing forces a broadcast.
     """
-    pos = positions(offsets, group)
-    return log.join(pos, ["topic", "partition"], "left")
+    return log.join(positions(offsets, group), ["topic", "partition"], "left")
 
 
 def unread(log: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     """Rows at or after the group's position (all rows of never-committed partitions)."""
-    df = with_position(log, offsets, group)
+    return from_positions(log, positions(offsets, group))
+
+
+def from_positions(log: DataFrame, start: DataFrame) -> DataFrame:
+    """Rows at or after their partition's ``position`` in ``start``; all rows of partitions it does not list."""
+    df = log.join(start, ["topic", "partition"], "left")
     return (df.where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
               .drop("position"))
 

@@ -5,17 +5,19 @@ count once, so streams drop repeated record ids with Spark's streaming
 deduplication (its state holds only the ids, after the rows are narrowed).
 Running aggregates are kept by Spark's streaming aggregation and written per
 micro-batch, in update mode, to one folder per batch id; a replayed batch
-finds its folder already written and leaves it alone. Progress lives in the
+that was already written in full is left alone. Progress lives in the
 checkpoint, so a restart neither loses nor repeats a batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reportflow.schemas import RAW_SCHEMA, RECORD_ID
+from reportflow.schemas import RAW_SCHEMA
 from reportflow.sources import lake
 
 LAKE_TRIGGER = "5 minutes"
@@ -37,12 +39,13 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def _batch_writer(out: str):
-    """foreachBatch sink: each batch's rows under ``out/batch_id=N``, written once."""
+    """foreachBatch sink: each batch's rows under ``out/batch_id=N``.
+
+    A batch cut off while it was written is written again beside the remains,
+    which hold the same totals and so do no harm.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out}/batch_id={batch_id}"
-        if lake.has_data(batch.sparkSession, path):
-            return
-        batch.write.mode("errorifexists").parquet(path)
+        lake.write_once(batch, f"{out}/batch_id={batch_id}")
     return write
 
 
@@ -58,22 +61,18 @@ def start_running_counts(rows: DataFrame, keys: list[str], aggs: list, out: str,
 def latest_totals(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The newest running total of each key across the written batch folders."""
     df = spark.read.parquet(out)
-    values = [c for c in df.columns if c not in keys + ["batch_id"]]
+    values = [c for c in df.columns if c not in keys + ["batch_id", "try"]]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return df.groupBy(*keys).agg(latest.alias("t")).select(*keys, *[F.col(f"t.{v}") for v in values])
 
 
-def start_lake(decoded: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-               max_records: int = lake.MAX_RECORDS_PER_FILE) -> StreamingQuery:
-    """Land a stream of records into the day lake with Spark's exactly-once file sink.
+def start_batches(records: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Hand each micro-batch to ``write``, every five minutes when not draining what is available.
 
-    Files close at ``max_records`` or at each trigger (every five minutes
-    when not draining what is available).
+    Progress is recorded after ``write`` returns, so a batch that failed is
+    handed over again; ``write`` must skip what it has already stored.
     """
-    rows = lake.with_day_columns(decoded.dropDuplicates(RECORD_ID))
-    writer = (rows.writeStream.format("parquet").partitionBy(*lake.PARTITION_COLUMNS)
-              .option("path", root).option("checkpointLocation", checkpoint)
-              .option("maxRecordsPerFile", max_records).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=LAKE_TRIGGER)
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=LAKE_TRIGGER)
     return writer.start()
