@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reportflow.llm.shared_passages import Measure, merge_spans, repeated_spans
 from reportflow.llm.suffixes import earlier_matches
 
-PASSAGES = Measure(window=50, gram=25, words=True, earlier=True)
+PASSAGES = Measure(window=50, gram=32, words=True, earlier=True)
 #: Stands for a null doc_id: such rows come after all others.
 LAST = (1 << 63) - 1
 

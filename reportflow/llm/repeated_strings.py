@@ -14,7 +14,7 @@ from reportflow.llm.repeated_passages import LAST
 from reportflow.llm.shared_passages import Measure, merge_spans, repeated_spans
 from reportflow.llm.suffixes import corpus_order
 
-STRINGS = Measure(window=200, gram=40, words=False, earlier=False)
+STRINGS = Measure(window=200, gram=110, words=False, earlier=False)
 
 
 def search_shard(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

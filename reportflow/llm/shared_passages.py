@@ -152,7 +152,9 @@ def repeated_spans(texts: DataFrame, measure: Measure, search: Callable[[pa.Tabl
 
     classes = keep(hits.groupBy("anchor", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "text_key", "at")).alias("first")), "classes")
-    sizes = classes.groupBy("anchor").agg(F.count("*").alias("classes")).where("classes > 1")
+    unsettled = F.lit(True) if measure.earlier else F.min("copies") == 1  # windows of a class with copies all stand elsewhere too
+    sizes = (classes.groupBy("anchor").agg(F.count("*").alias("classes"), unsettled.alias("unsettled"))
+             .where("classes > 1 and unsettled").drop("unsettled"))
     open_classes = keep(classes.join(keep(sizes, "class-counts"), "anchor"), "open-classes")
     marks = (open_classes.select("first.doc", "first.text_key", F.struct("first.at", "anchor", "context", "copies").alias("mark"))
              .groupBy("doc", "text_key").agg(F.collect_list("mark").alias("marks")))

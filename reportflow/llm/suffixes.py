@@ -10,21 +10,38 @@ from reportflow.llm.hashing import BYTE_VALUES, prefix_sums, run_hash
 def suffix_ranks(symbols: np.ndarray, span: int, left: np.ndarray | None = None) -> np.ndarray:
     """Rank of every suffix by its first ``span`` symbols or more; equal beginnings have equal ranks.
 
-    With ``left``, only that many symbols of each suffix count.
+    With ``left``, only that many symbols of each suffix count. As many symbols
+    as fit into one number are compared first; then only suffixes that are
+    still tied are compared further, twice as far each time. Ranks have gaps.
     """
-    ranks, done = np.unique(symbols, return_inverse=True)[1], 1
-    if left is None and len(ranks) < 1 << 21:  # three symbols fit into one number
-        next_ones = np.append(ranks + 1, [0, 0])
-        ranks = np.unique(next_ones[:-2] << 42 | next_ones[1:-1] << 21 | next_ones[2:], return_inverse=True)[1]
-        done = 3
-    while done < span and ranks.max(initial=0) + 1 < len(ranks):
-        after = np.zeros(len(ranks), np.int64)
-        after[:-done] = ranks[done:] + 1
-        if left is not None:
-            after[left <= done] = 0
-        ranks = np.unique(ranks * (len(ranks) + 1) + after, return_inverse=True)[1]
+    n = len(symbols)
+    if n == 0:
+        return np.zeros(0, np.int64)
+    kinds = np.unique(symbols, return_inverse=True)[1] + 1
+    bits = int(kinds.max()).bit_length()
+    done = 63 // bits
+    key = np.zeros(n, np.int64)
+    for i in range(done):
+        key <<= bits
+        key[:max(0, n - i)] |= kinds[i:] if left is None else np.where(left[:max(0, n - i)] > i, kinds[i:], 0)
+    tied, ranks = np.arange(n), np.zeros(n, np.int64)
+    while True:
+        order = np.argsort(key)
+        key, tied = key[order], tied[order]
+        new = np.append(True, key[1:] != key[:-1])
+        first = np.flatnonzero(new)
+        group = np.cumsum(new) - 1
+        before = ranks[tied]
+        start = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
+        ranks[tied] = before + first[group] - np.repeat(start, np.diff(np.append(start, len(tied))))
+        tied = tied[np.diff(np.append(first, len(tied)))[group] > 1]
+        if done >= span or not len(tied):
+            return ranks
+        after = np.zeros(len(tied), np.int64)
+        inside = tied + done < n if left is None else left[tied] > done
+        after[inside] = ranks[tied[inside] + done] + 1
+        key = ranks[tied] * (n + 1) + after
         done *= 2
-    return ranks
 
 
 class WaveletMatrix:
