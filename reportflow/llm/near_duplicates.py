@@ -22,8 +22,6 @@ from reportflow.llm.hashing import Texts, mix, pieces, prefix_sums, run_hash, sp
 from reportflow.llm.storage import keep
 
 BANDS, ROWS = 40, 6
-#: How often each document is compared with one leading document before all pairs that are still apart.
-TURNS = 2
 #: A signature holds the lowest bit of each minimum. At likeness 0.8 a tenth of the 240 bits differ
 #: (24, deviation 4.6); more than 48 differ about once in 10^7.
 MAX_BITS_APART = 48
@@ -110,17 +108,44 @@ def _apart(a: str, b: str) -> Column:
     return reduce(lambda x, y: x + y, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(4)))
 
 
-def _confirm(pairs: DataFrame, signatures: DataFrame, sets: DataFrame) -> DataFrame:
-    """The distinct pairs (a, b) whose signatures are near and whose full sets reach the threshold."""
-    def side(table: DataFrame, key: str, value: str) -> DataFrame:
-        return table.select(F.col("doc_id").alias(key), F.col(value).alias(f"{value}_{key}"))
+def _side(table: DataFrame, key: str, *columns: str) -> DataFrame:
+    """``table`` with doc_id as ``key`` and the other columns marked with it."""
+    return table.select(F.col("doc_id").alias(key), *(F.col(c).alias(f"{c}_{key}") for c in columns))
 
-    near = (pairs.distinct().join(side(signatures, "a", "bits"), "a").join(side(signatures, "b", "bits"), "b")
-            .where(_apart("bits_a", "bits_b") <= MAX_BITS_APART).select("a", "b"))
+
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the size of b's set, of the common part, and whether they reach the threshold."""
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-            .where(100 * both >= LIKENESS_PERCENT * (F.size("shingles_a") + F.size("shingles_b") - both))
-            .select("a", "b"))
+    sized = (pairs.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
+             .select("a", "b", F.size("shingles_a").alias("n_a"), F.size("shingles_b").alias("n"), both.alias("both")))
+    return sized.select("a", "b", "n", "both", (100 * F.col("both") >= LIKENESS_PERCENT * (F.col("n_a") + F.col("n") - F.col("both"))).alias("linked"))
+
+
+def _traits(compared: DataFrame, sets: DataFrame) -> DataFrame:
+    """What bounds a document's overlap with others: its set's size, the part it has in common with its leader,
+    and the rest that any other document has too.
+
+    Ids that stand for several texts are left out, so nothing is ruled out for them.
+    """
+    alone = (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+             .groupBy("doc_id").agg(F.count("*").alias("alone")))
+    once = (compared.groupBy(F.col("b").alias("doc_id")).agg(F.count("*").alias("times"), *(F.min(c).alias(c) for c in ("a", "n", "both")))
+            .where("times = 1"))
+    return once.join(alone, "doc_id", "left").select(
+        "doc_id", F.col("a").alias("pivot"), "n", "both", (F.col("n") - F.coalesce("alone", F.lit(0)) - F.col("both")).alias("rest"))
+
+
+def _can_link() -> Column:
+    """Whether two documents, a and b, can reach the threshold by what their traits tell.
+
+    Both hold at most the smaller of their common parts with one leader, and
+    outside of it at most the smaller rest. With different leaders only the
+    sums count. Unknown traits rule out nothing.
+    """
+    most = F.when(F.col("pivot_a") == F.col("pivot_b"), F.least("both_a", "both_b") + F.least("rest_a", "rest_b")).otherwise(
+        F.least(F.col("both_a") + F.col("rest_a"), F.col("both_b") + F.col("rest_b")))
+    return F.coalesce(100 * most >= LIKENESS_PERCENT * (F.col("n_a") + F.col("n_b") - most), F.lit(True))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -134,8 +159,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     component_id and are kept. Columns other than doc_id and text are ignored.
 
     Documents with equal sets are first joined to the smallest of them. Then
-    each is compared with the member of its buckets that meets most others, which settles large groups with few pairs; all pairs of a bucket
-    that this leaves in different components are compared next. No bucket is capped or dropped.
+    each is compared with the leader of its buckets, the member that meets most
+    others, which settles large groups with few pairs. Pairs of a bucket that
+    this leaves in different components are compared next, unless their
+    overlaps with the leader prove them too unlike. No bucket is capped or dropped.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     signed = keep(texts.mapInArrow(_sign, SIGNATURES), "signatures")
@@ -162,24 +189,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         parts = parts.select(F.col("node").alias(column), F.col("component").alias(name))
         return table.join(parts, column, "left").withColumn(name, F.coalesce(name, column))
 
-    links, found = None, unique.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
-    for turn in range(TURNS + 1):
-        grouped = keep(placed(placed(members, found, "doc_id", "part"), found, "leader", "leader_part"), "grouped")
-        apart = grouped.where("part <> leader_part")
-        if turn < TURNS:
-            pairs = (apart.groupBy("doc_id").agg(F.max_by("leader", F.struct("weight", "leader")).alias("a"))
-                     .select("a", F.col("doc_id").alias("b")))
-        else:
-            signed_rows = grouped.select("bucket", "doc_id", "part").join(signatures, "doc_id")
-            first, second = (t.select("bucket", *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "part", "bits")))
-                             for k, t in (("a", apart.select("bucket", "doc_id", "part").join(signatures, "doc_id")), ("b", signed_rows)))
-            pairs = (first.join(second, (first.bucket == second.bucket) & (F.col("part_a") != F.col("part_b"))
-                                & (_apart("bits_a", "bits_b") <= MAX_BITS_APART))
-                     .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")))
-        new = keep(_confirm(pairs, signatures, sets), "links")
-        links = new if links is None else links.union(new)
-        if turn < TURNS:
-            found = connected_components(links)
+    led = (members.where("doc_id <> leader").groupBy("doc_id").agg(F.max_by("leader", F.struct("weight", "leader")).alias("a"))
+           .select("a", F.col("doc_id").alias("b")))
+    compared = keep(_overlaps(led, sets), "compared")
+    links = compared.where("linked").select("a", "b")
+    found = connected_components(links)
+
+    about = keep(signatures.join(_traits(compared, sets), "doc_id", "left"), "traits")
+    grouped = keep(placed(placed(members, found, "doc_id", "part"), found, "leader", "leader_part").join(about, "doc_id"), "grouped")
+    columns = ("bucket", "part", "bits", "pivot", "n", "both", "rest")
+    first, second = _side(grouped.where("part <> leader_part"), "a", *columns), _side(grouped, "b", *columns)
+    met = (F.col("pivot_a") == F.col("b")) | (F.col("pivot_b") == F.col("a"))
+    pairs = (first.join(second, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("part_a") != F.col("part_b")) & _can_link()
+                        & ~F.coalesce(met, F.lit(False)) & (_apart("bits_a", "bits_b") <= MAX_BITS_APART))
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = links.union(keep(_overlaps(pairs, sets).where("linked").select("a", "b"), "links"))
 
     same = nodes.join(equal, ["set_a", "set_b"]).where("doc_id <> first_id").select("doc_id", "first_id")
     repeated = nodes.groupBy("doc_id").agg(F.countDistinct("set_a", "set_b").alias("n")).where("n > 1").select("doc_id")

@@ -69,3 +69,19 @@ def test_null_and_repeated_ids_and_no_rows(make_docs):
     assert {(r.doc_id, r.component_id) for r in got} == {(7, 3), (3, 3), (None, None), (9, 3), (9, 9)}
     assert len(got) == 6
     assert near_duplicates(make_docs([])).count() == 0
+
+
+def test_many_edits_of_one_text(make_docs):
+    """Copies made up for the test, with edits and cuts on both sides of the threshold."""
+    rnd = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = [base]
+    for i in range(160):
+        copy = base[:150 - rnd.choice([0, 0, 10, 25])]
+        for _ in range(rnd.randint(0, 9)):
+            copy[rnd.randrange(len(copy))] = f"e{rnd.randrange(40) if i % 2 else i}"
+        texts.append(copy)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    expected = groups(rows)
+    assert 1 < len({r[2] for r in expected}) < 100
+    assert sorted(tuple(r) for r in near_duplicates(make_docs(rows)).collect()) == expected
