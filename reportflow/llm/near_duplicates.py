@@ -183,7 +183,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = keep(members.drop("n").join(keep(leaders, "leaders"), "bucket"), "members")
     wanted = keep(members.select("doc_id").distinct(), "wanted")
     sets = keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_list_sets, "doc_id long, shingles array<long>"), "sets")
-    signatures = unique.select("doc_id", "bits").join(wanted, "doc_id", "left_semi")
+    signatures = unique.join(wanted, "doc_id", "left_semi")
 
     def placed(table: DataFrame, parts: DataFrame, column: str, name: str) -> DataFrame:
         parts = parts.select(F.col("node").alias(column), F.col("component").alias(name))
@@ -196,12 +196,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     found = connected_components(links)
 
     about = keep(signatures.join(_traits(compared, sets), "doc_id", "left"), "traits")
-    grouped = keep(placed(placed(members, found, "doc_id", "part"), found, "leader", "leader_part").join(about, "doc_id"), "grouped")
-    columns = ("bucket", "part", "bits", "pivot", "n", "both", "rest")
-    first, second = _side(grouped.where("part <> leader_part"), "a", *columns), _side(grouped, "b", *columns)
+    grouped = keep(placed(placed(members, found, "doc_id", "part"), found, "leader", "leader_part")
+                   .select("bucket", "doc_id", "part", (F.col("part") == F.col("leader_part")).alias("settled")), "grouped")
+    unsettled = grouped.where("not settled").select("bucket").distinct()
+    rows = keep(grouped.join(unsettled, "bucket", "left_semi").join(about, "doc_id"), "unsettled")
+    columns = ("bucket", "part", "settled", "bands", "bits", "pivot", "n", "both", "rest")
+    first, second = _side(rows.where("not settled"), "a", *columns), _side(rows, "b", *columns)
     met = (F.col("pivot_a") == F.col("b")) | (F.col("pivot_b") == F.col("a"))
+    # a pair shares several buckets; it is taken once, from the first of them
+    once = (F.col("settled_b") | (F.col("a") < F.col("b"))) & (F.array_intersect("bands_a", "bands_b")[0] == F.col("bucket_a"))
     pairs = (first.join(second, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("part_a") != F.col("part_b")) & _can_link()
-                        & ~F.coalesce(met, F.lit(False)) & (_apart("bits_a", "bits_b") <= MAX_BITS_APART))
+                        & ~F.coalesce(met, F.lit(False)) & (_apart("bits_a", "bits_b") <= MAX_BITS_APART) & once)
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = links.union(keep(_overlaps(pairs, sets).where("linked").select("a", "b"), "links"))
 
