@@ -23,6 +23,9 @@ LIST_ROWS = 128
 MOST_CENTROIDS = 4096
 SAMPLE_PER_CENTROID = 16
 LINKS, BEAM = 24, 64
+#: A query reads up to BEAM lists and one more for each so many centroids: neighbours of vectors without clusters
+#: are spread over a share of all lists.
+CENTROIDS_PER_READ = 12
 #: Lists that a vector joins and a query reads: squared distance at most this much of the nearest centroid's.
 JOIN_RATIO, MOST_COPIES = 1.1, 4
 READ_RATIO = 1.6
@@ -54,28 +57,30 @@ def fit_centroids(sample: np.ndarray, count: int, rounds: int = 8, seed: int = 0
     return centres, np.hstack([near, rnd.integers(0, count, (count, 4))])
 
 
-def walk(centres: np.ndarray, graph: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest centroids that a best-first walk over the graph finds, and their squared distances, nearest first."""
+def walk(centres: np.ndarray, graph: np.ndarray, points: np.ndarray, width: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` nearest centroids that a best-first walk over the graph finds, and their squared distances, nearest first."""
     rows = np.arange(len(points))[:, None]
+    width = min(width, len(centres))
+    stride = -(-width // BEAM)  # a wide walk follows several centroids at a time
     seen = np.zeros((len(points), len(centres)), bool)
 
     def distance(ids: np.ndarray) -> np.ndarray:
         return ((centres[ids] - points[:, None]) ** 2).sum(2)
 
-    ids = np.broadcast_to(np.unique(np.linspace(0, len(centres) - 1, BEAM).astype(int)), (len(points), min(BEAM, len(centres)))).copy()
+    ids = np.broadcast_to(np.linspace(0, len(centres) - 1, width).astype(int), (len(points), width)).copy()
     seen[rows, ids] = True
     far, done = distance(ids), np.zeros(ids.shape, bool)
     while not done.all():
-        best = np.argmin(np.where(done, np.inf, far), axis=1)
-        done[rows[:, 0], best] = True
-        new = graph[ids[rows[:, 0], best]]
+        best = np.argpartition(np.where(done, np.inf, far), stride - 1, axis=1)[:, :stride]
+        done[rows, best] = True
+        new = graph[ids[rows, best]].reshape(len(points), -1)
         known = seen[rows, new]
         seen[rows, new] = True
         first = np.sort(new, axis=1)  # a centroid that stands twice among the links counts once
         known |= np.take_along_axis(np.pad(first[:, 1:] == first[:, :-1], ((0, 0), (1, 0))), np.argsort(np.argsort(new, axis=1, kind="stable"), axis=1), axis=1)
         ids, far = np.hstack([ids, new]), np.hstack([far, np.where(known, np.inf, distance(new))])
         done = np.hstack([done, known])
-        keep_ids = np.argsort(far, axis=1, kind="stable")[:, :BEAM]
+        keep_ids = np.argsort(far, axis=1, kind="stable")[:, :width]
         ids, far, done = (np.take_along_axis(x, keep_ids, axis=1) for x in (ids, far, done))
         done |= np.isinf(far)
     return ids, far
@@ -117,11 +122,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: str) -> DataFrame:
     index = vectors.sparkSession.sparkContext.broadcast(fit_centroids(_lift(_matrix(sample.column("v").combine_chunks()), norm, False), min(count, len(sample))))
 
     def deal(column: str, query: bool):
+        width = BEAM + count // CENTROIDS_PER_READ if query else BEAM
+        step = max(1, 512 * BEAM // width)
+
         def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
-                for i in range(0, len(whole), 512):
-                    batch = whole.slice(i, 512)
-                    ids, far = walk(*index.value, _lift(_matrix(batch.column("v")), norm, query))
+                for i in range(0, len(whole), step):
+                    batch = whole.slice(i, step)
+                    ids, far = walk(*index.value, _lift(_matrix(batch.column("v")), norm, query), width)
                     near = far <= far[:, :1] * (READ_RATIO if query else JOIN_RATIO) + 1e-9
                     if not query:
                         near[:, MOST_COPIES:] = False

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reportflow.llm.document_fingerprints import fingerprint_versions
@@ -75,3 +76,20 @@ def test_neighbours_reach_nine_tenths_of_the_true_ones(spark):
     few = spark.createDataFrame(rows[:3], "vec_id long, embedding array<double>")
     assert nearest_neighbours(few, "vec_id = 0").count() == 2
     assert nearest_neighbours(few.limit(0), "true").count() == 0
+
+
+def test_neighbours_of_many_vectors_without_clusters(spark):
+    rnd = np.random.default_rng(5)
+    vectors = rnd.standard_normal((100_000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    parts = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), 64).cast(pa.list_(pa.float32()))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": parts}))
+    got = {}
+    for r in nearest_neighbours(table, "vec_id % 400 = 0").collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    asked = np.arange(0, len(vectors), 400)
+    score = vectors[asked] @ vectors.T
+    score[np.arange(len(asked)), asked] = -np.inf
+    true = np.argpartition(-score, 20, axis=1)[:, :20]
+    recall = np.mean([len(got[i] & set(t)) / 20 for i, t in zip(asked.tolist(), true.tolist(), strict=True)])
+    assert recall >= 0.9, recall
