@@ -3,8 +3,9 @@
 Centroids are fitted on a bounded sample and linked into a graph that fits in
 memory. Every vector goes to the list of its nearest centroid, and to others
 that are almost as near. A query walks the graph to its nearest centroids and
-reads the lists within a ratio of the nearest distance. Long lists are cut into
-parts of bounded size that are searched apart.
+reads the lists within a ratio of the nearest distance, and further ones until
+they hold enough vectors. Long lists are cut into parts of bounded size that
+are searched apart.
 """
 
 from __future__ import annotations
@@ -42,8 +43,15 @@ def _lift(vectors: np.ndarray, norm: float, query: bool) -> np.ndarray:
     return np.column_stack([scaled, rest]).astype(np.float32)
 
 
-def fit_centroids(sample: np.ndarray, count: int, rounds: int = 8, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids by k-means, and for each the LINKS nearest others and a few random ones."""
+def link(centres: np.ndarray, seed: int = 0) -> np.ndarray:
+    """For each centroid the LINKS nearest others and a few random ones."""
+    apart = (centres ** 2).sum(1) - 2 * centres @ centres.T
+    near = np.argsort(apart, axis=1)[:, :LINKS]
+    return np.hstack([near, np.random.default_rng(seed).integers(0, len(centres), (len(centres), 4))])
+
+
+def fit_centroids(sample: np.ndarray, count: int, rounds: int = 8, seed: int = 0) -> np.ndarray:
+    """Centroids by k-means."""
     rnd = np.random.default_rng(seed)
     centres = sample[rnd.choice(len(sample), count, replace=False)]
     for _ in range(rounds):
@@ -52,9 +60,7 @@ def fit_centroids(sample: np.ndarray, count: int, rounds: int = 8, seed: int = 0
         sums = np.zeros_like(centres)
         np.add.at(sums, near, sample)
         centres = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], sample[rnd.integers(0, len(sample), count)]).astype(np.float32)
-    apart = (centres ** 2).sum(1) - 2 * centres @ centres.T
-    near = np.argsort(apart, axis=1)[:, :LINKS]
-    return centres, np.hstack([near, rnd.integers(0, count, (count, 4))])
+    return centres
 
 
 def walk(centres: np.ndarray, graph: np.ndarray, points: np.ndarray, width: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
@@ -119,10 +125,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: str) -> DataFrame:
     rows, norm = first.agg(F.count("*"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))).first()
     count = int(np.clip(rows // LIST_ROWS, 1, MOST_CENTROIDS))
     sample = first.select("vec_id", "v").orderBy(F.xxhash64("vec_id"), "vec_id").limit(count * SAMPLE_PER_CENTROID).toArrow()
-    index = vectors.sparkSession.sparkContext.broadcast(fit_centroids(_lift(_matrix(sample.column("v").combine_chunks()), norm, False), min(count, len(sample))))
+    centres = fit_centroids(_lift(_matrix(sample.column("v").combine_chunks()), norm, False), min(count, len(sample)))
 
-    def deal(column: str, query: bool):
-        width = BEAM + count // CENTROIDS_PER_READ if query else BEAM
+    def deal(column: str, names: np.ndarray, held: np.ndarray | None = None):
+        """Lists for vectors, or for queries if ``held`` tells how many different vectors each list has."""
+        query = held is not None
+        index = vectors.sparkSession.sparkContext.broadcast((centres[names], link(centres[names])))
+        width = BEAM + len(names) // CENTROIDS_PER_READ if query else BEAM
         step = max(1, 512 * BEAM // width)
 
         def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,14 +140,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: str) -> DataFrame:
                     batch = whole.slice(i, step)
                     ids, far = walk(*index.value, _lift(_matrix(batch.column("v")), norm, query), width)
                     near = far <= far[:, :1] * (READ_RATIO if query else JOIN_RATIO) + 1e-9
-                    if not query:
+                    if query:
+                        near |= np.cumsum(held[ids], axis=1) - held[ids] <= NEAREST
+                    else:
                         near[:, MOST_COPIES:] = False
                     row, place = np.nonzero(near)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[row, place], pa.int32()), batch.column(column).take(pa.array(row)), batch.column("v").take(pa.array(row))], ["list", column, "v"])
+                    yield pa.RecordBatch.from_arrays([pa.array(names[ids[row, place]], pa.int32()), pa.array(place == 0), batch.column(column).take(pa.array(row)), batch.column("v").take(pa.array(row))], ["list", "nearest", column, "v"])
         return lists
 
-    posted = keep(first.select("vec_id", "v").mapInArrow(deal("vec_id", False), "list int, vec_id long, v array<double>"), "lists")
-    asking = keep(questions.select("leader", "v").mapInArrow(deal("leader", True), "list int, leader long, v array<double>"), "asked-lists")
+    posted = keep(first.select("vec_id", "v").mapInArrow(deal("vec_id", np.arange(len(centres))), "list int, nearest boolean, vec_id long, v array<double>"), "lists")
+    # queries walk only over lists that are some vector's nearest: the fewest a walk ends with, BEAM or all, then hold enough
+    filled = posted.where("nearest").groupBy("list").agg(F.count_distinct(F.xxhash64("v")).alias("n")).orderBy("list").toArrow()
+    names, held = (filled.column(c).to_numpy() for c in ("list", "n"))
+    asking = keep(questions.select("leader", "v").mapInArrow(deal("leader", names, held), "list int, nearest boolean, leader long, v array<double>"), "asked-lists")
 
     def parts(table: DataFrame, name: str) -> DataFrame:
         return table.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias(name))

@@ -93,3 +93,12 @@ def test_neighbours_of_many_vectors_without_clusters(spark):
     true = np.argpartition(-score, 20, axis=1)[:, :20]
     recall = np.mean([len(got[i] & set(t)) / 20 for i, t in zip(asked.tolist(), true.tolist(), strict=True)])
     assert recall >= 0.9, recall
+
+
+def test_small_groups_far_from_all_others_get_twenty_neighbours(spark):
+    rnd = np.random.default_rng(7)
+    group = np.append(np.repeat(np.arange(4), 500), np.repeat(np.arange(4, 64), 10))
+    vectors = np.eye(64)[group] + 0.001 * rnd.standard_normal((len(group), 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, "vec_id >= 2000").groupBy("query_id").count().collect()
+    assert len(found) == 600 and {r["count"] for r in found} == {20}
