@@ -22,7 +22,8 @@ from reportflow.llm.hashing import Texts, mix, pieces, prefix_sums, run_hash, sp
 from reportflow.llm.storage import keep
 
 BANDS, ROWS = 40, 6
-#: A signature holds the lowest bit of each minimum. At likeness 0.8 a tenth of the 240 bits differ
+#: A signature holds one bit of each minimum, taken after mixing, as the lowest bits of all hashes of a shingle
+#: depend on each other. At likeness 0.8 a tenth of the 240 bits differ
 #: (24, deviation 4.6); more than 48 differ about once in 10^7.
 MAX_BITS_APART = 48
 SHINGLE_WORDS = 4
@@ -84,9 +85,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for row in range(ROWS):
                     key = mix(key * np.uint64(0x9FB21C651E98DF25) + minima[:, row::ROWS])
                 bands[full] = key
-                low = np.zeros((len(some), 256), np.uint8)
-                low[:, :minima.shape[1]] = minima & 1
-                bits[full] = np.packbits(low, axis=1).view(np.uint64)
+                mixed = np.zeros((len(some), 256), np.uint8)
+                mixed[:, :minima.shape[1]] = mix(minima.astype(np.uint64)) & np.uint64(1)
+                bits[full] = np.packbits(mixed, axis=1).view(np.uint64)
             yield pa.RecordBatch.from_arrays([
                 ids.slice(texts.first, len(texts)), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests),
                 *(pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.view(np.int64).ravel()))

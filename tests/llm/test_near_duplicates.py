@@ -85,3 +85,14 @@ def test_many_edits_of_one_text(make_docs):
     expected = groups(rows)
     assert 1 < len({r[2] for r in expected}) < 100
     assert sorted(tuple(r) for r in near_duplicates(make_docs(rows)).collect()) == expected
+
+
+def test_chains_of_short_texts(make_docs):
+    """Texts of 7 to 12 words, each with one word more than the one before; only neighbours in a chain are alike enough."""
+    rnd = random.Random(3)
+    texts = []
+    for _ in range(250):
+        words = [f"w{rnd.randrange(10**9)}" for _ in range(12)]
+        texts += [" ".join(words[:n]) for n in range(7, 13)]
+    rows = list(zip(rnd.sample(range(10_000), len(texts)), texts, strict=True))
+    assert sorted(tuple(r) for r in near_duplicates(make_docs(rows)).collect()) == groups(rows)
