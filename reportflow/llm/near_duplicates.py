@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash, banding and exact confirmation.
 
-A document's set holds the hashes of its distinct runs of four words. Every
+A document's set holds the hashes of its distinct runs of some words (four by default). Every
 document gets many universal hash minima of its set; documents that agree on
 all minima of a band share a bucket. Pairs from the buckets are compared by
 their signatures, then on the full sets, and links that hold are joined into
@@ -66,11 +66,11 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>"
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id")
         for texts in pieces(batch.column("text")):
-            sets = shingle_sets(texts)
+            sets = shingle_sets(texts, n_words)
             sizes = np.array([len(s) for s in sets], np.int64)
             full = np.flatnonzero(sizes)
             digests = np.zeros((2, len(sets)), np.uint64)
@@ -94,10 +94,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                   for x in (bands, bits))], ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
 
 
-def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_sets(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in pieces(batch.column("text")):
-            sets = shingle_sets(texts)
+            sets = shingle_sets(texts, n_words)
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(texts.first, len(texts)),
@@ -149,8 +149,8 @@ def _can_link() -> Column:
     return F.coalesce(100 * most >= LIKENESS_PERCENT * (F.col("n_a") + F.col("n_b") - most), F.lit(True))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Group documents whose sets of four-word shingles have a likeness of at least 0.8.
+def near_duplicates(documents: DataFrame, n_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Group documents whose sets of shingles of ``n_words`` words have a likeness of at least 0.8.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the
     smallest doc_id reachable over links, itself included) and kept (doc_id =
@@ -166,7 +166,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     overlaps with the leader prove them too unlike. No bucket is capped or dropped.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = keep(texts.mapInArrow(_sign, SIGNATURES), "signatures")
+    signed = keep(texts.mapInArrow(lambda batches: _sign(batches, n_words), SIGNATURES), "signatures")
     nodes = signed.where("n_shingles > 0 and doc_id is not null")
     equal = keep(nodes.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")), "equal-sets")
     # a doc_id may stand for several texts; it then keeps each text's sets apart by the first_id links
@@ -183,7 +183,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     leaders = leaders.select("bucket", (-F.col("first.id")).alias("leader"), F.col("first.weight").alias("weight"))
     members = keep(members.drop("n").join(keep(leaders, "leaders"), "bucket"), "members")
     wanted = keep(members.select("doc_id").distinct(), "wanted")
-    sets = keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_list_sets, "doc_id long, shingles array<long>"), "sets")
+    sets = keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(lambda batches: _list_sets(batches, n_words), "doc_id long, shingles array<long>"), "sets")
     signatures = unique.join(wanted, "doc_id", "left_semi")
 
     def placed(table: DataFrame, parts: DataFrame, column: str, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from reportflow.llm.near_duplicates import near_duplicates
 
 
@@ -96,3 +97,12 @@ def test_chains_of_short_texts(make_docs):
         texts += [" ".join(words[:n]) for n in range(7, 13)]
     rows = list(zip(rnd.sample(range(10_000), len(texts)), texts, strict=True))
     assert sorted(tuple(r) for r in near_duplicates(make_docs(rows)).collect()) == groups(rows)
+
+
+def test_the_pipeline_keeps_a_text_with_scattered_edits(spark, make_docs):
+    """Five changed words in 200 leave 82% of the runs of four words alike, but 77% of those of five."""
+    words = [f"w{i}" for i in range(200)]
+    edited = [f"e{i}" if i % 40 == 20 else w for i, w in enumerate(words)]
+    docs = make_docs([" ".join(words), " ".join(edited), " ".join(words)])
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [0, 1]
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
