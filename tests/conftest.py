@@ -1,16 +1,13 @@
-"""Shared fixtures: one local Spark session and builders for raw log rows."""
+"""Shared fixtures: one local Spark session and the folder of tables."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from reportflow.schemas import RAW_SCHEMA
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,16 +30,3 @@ def tables_root():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
-
-
-def raw_rows(spark, values, topic="plant.raw", partition=0, key=b"ST01"):
-    """A raw log DataFrame with one record per value, at offsets 0, 1, 2, ..."""
-    base = dt.datetime(2026, 3, 2, 8, 0, 0)
-    rows = [(key, v, topic, partition, i, base + dt.timedelta(minutes=i), 0)
-            for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, RAW_SCHEMA)
-
-
-def crlf(*lines: str) -> bytes:
-    """Lines joined and ended with CR LF, as UTF-8."""
-    return "".join(line + "\r\n" for line in lines).encode("utf-8")

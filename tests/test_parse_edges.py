@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import crlf, raw_rows
+from report_rows import crlf, raw_rows
 from pyspark.sql import functions as F
 
 from reportflow.functions import text as tx

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import crlf, raw_rows
+from report_rows import crlf, raw_rows
 
 from reportflow.plans import parse as pp
 from reportflow.schemas import SUMMARY_FIELDS
