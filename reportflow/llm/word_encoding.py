@@ -3,28 +3,29 @@
 Texts are cut into blocks. A block keeps its distinct words and, for every
 document, the places of its words among them. The words of all blocks meet in
 buckets by hash, where each distinct one is encoded once; the ids return to the
-blocks and are put at the words' places. What travels is compressed, and no
-task holds more than a block or a bucket.
+blocks and are put at the words' places. Blocks are shuffled once, and Spark
+uses that shuffle both to deal out the words and to take back their ids. What
+travels is compressed, and no task holds more than a block or a bucket.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reportflow.llm.hashing import BYTE_VALUES, pieces, prefix_sums, run_hash
-from reportflow.llm.storage import keep
 
 BLOCK_BYTES = 1 << 23
-BUCKET_WORDS = 1 << 20
+#: Bytes of text for each bucket of words, which therefore holds far fewer.
+BUCKET_BYTES = 1 << 25
 #: The split pattern of byte-level byte-pair encodings.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
@@ -47,14 +48,22 @@ def _gather(values: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.
     return values[np.arange(own[-1]) + np.repeat(bounds[at] - own[:-1], size)], own
 
 
-def _bucket_order(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts words of one bucket together, and the bounds of the buckets in it."""
+def _pack_numbers(values: np.ndarray) -> bytes:
+    """Numbers stored byte by byte, all lowest bytes first; small numbers then take little room."""
+    planes = values.astype("<i4").view(np.uint8).reshape(-1, 4)
+    return _pack(**{f"byte_{i}": pa.array(np.ascontiguousarray(planes[:, i])) for i in range(4)})
+
+
+def _unpack_numbers(data: bytes) -> np.ndarray:
+    planes = _unpack(data)
+    return np.stack([planes.column(i).to_numpy() for i in range(4)], axis=1).reshape(-1).view("<i4")
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
     if not len(words):
-        return np.zeros(0, np.int64), np.zeros(buckets + 1, np.int64)
+        return np.zeros(0, np.uint64)
     texts = next(pieces(words, 1 << 62))
-    bucket = run_hash(prefix_sums(BYTE_VALUES[texts.data]), texts.offsets[:-1], texts.offsets[1:]) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1).astype(np.uint64))
+    return run_hash(prefix_sums(BYTE_VALUES[texts.data]), texts.offsets[:-1], texts.offsets[1:])
 
 
 def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -74,6 +83,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(PATTERN).findall
         parts = regex.compile("(" + "|".join(map(regex.escape, special)) + ")").split
+        n, task = 0, TaskContext.get().partitionId()
         for batch in batches:
             for texts in pieces(batch.column("text"), BLOCK_BYTES):
                 numbers: dict[str, int] = {}
@@ -85,19 +95,26 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
                         words = find(text)
                     places.append(np.fromiter([numbers.setdefault(w, len(numbers)) for w in words], np.int32, len(words)))
                 docs = _pack(row=batch.column("row").slice(texts.first, len(texts)), size=pa.array([len(p) for p in places], pa.int32()))
+                # words are kept in the order of their hashes and numbered by how often they occur
+                words, places = pa.array(list(numbers), pa.string()), np.concatenate(places)
+                by_hash, by_count = np.argsort(_hashes(words), kind="stable"), np.argsort(-np.bincount(places, minlength=len(words)), kind="stable")
+                rank, number = np.empty((2, len(words)), np.int32)
+                rank[by_hash] = number[by_count] = np.arange(len(words))
                 yield pa.RecordBatch.from_pydict({
-                    "block": [uuid.uuid4().hex], "n_words": [len(numbers)], "words": [_pack(word=pa.array(list(numbers), pa.string()))],
-                    "docs": [docs], "places": [_pack(place=pa.array(np.concatenate(places)))]})
+                    "block": [f"{task}-{n}"], "words": [_pack(word=words.take(pa.array(by_hash)))], "docs": [docs],
+                    "places": [_pack_numbers(number[places])], "ranks": [_pack_numbers(rank[by_count])]})
+                n += 1
 
-    blocks = keep(rows.mapInArrow(cut, "block string, n_words long, words binary, docs binary, places binary"), "blocks")
-    buckets = max(1, -(-(blocks.agg(F.sum("n_words")).first()[0] or 0) // BUCKET_WORDS))
+    # both uses read all columns, so that Spark makes the shuffle once
+    blocks = rows.mapInArrow(cut, "block string, words binary, docs binary, places binary, ranks binary").repartition("block")
+    size = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = -(-size // BUCKET_BYTES) or 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch.column("block").to_pylist(), batch.column("words").to_pylist(), strict=True):
                 words = _unpack(packed).column("word")
-                order, edges = _bucket_order(words, buckets)
-                words = words.take(pa.array(order))
+                edges = np.searchsorted((_hashes(words) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1).astype(np.uint64))
                 full = np.flatnonzero(np.diff(edges)).tolist()
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([block] * len(full), pa.string()), "bucket": pa.array(full, pa.int32()),
@@ -122,22 +139,20 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             at += len(words)
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "ids": pa.array(packed, pa.binary())})
 
-    encoded = (blocks.select("block", "words").mapInArrow(deal, "block string, bucket int, words binary")
+    encoded = (blocks.mapInArrow(deal, "block string, bucket int, words binary")
                .groupBy("bucket").applyInArrow(encode_bucket, "block string, bucket int, ids binary"))
     result = rows.select("row", F.array().cast("array<int>").alias("token_ids")).schema
 
     def join_back(block: pa.Table, replies: pa.Table) -> pa.Table:
-        docs, place, words = (_unpack(block.column(c)[0].as_py()) for c in ("docs", "places", "words"))
-        order, _ = _bucket_order(words.column("word"), buckets)
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
+        docs = _unpack(block.column("docs")[0].as_py())
+        place, rank = (_unpack_numbers(block.column(c)[0].as_py()) for c in ("places", "ranks"))
         ids = [_unpack(x).column("ids") for x in replies.sort_by("bucket").column("ids").to_pylist()]
         lists = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *ids])
-        flat, own = _gather(lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int64), rank[place.column("place").to_numpy()])
+        flat, own = _gather(lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int64), rank[place])
         bounds = own[np.append(0, np.cumsum(docs.column("size").to_numpy()))]
         return pa.table({"row": docs.column("row"), "token_ids": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat.astype(np.int32)))})
 
-    joined = blocks.select("block", "words", "docs", "places").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join_back, result)
+    joined = blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join_back, result)
     return joined.select("row.*", "token_ids").drop("text")
 
 
