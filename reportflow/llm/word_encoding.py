@@ -23,9 +23,9 @@ from tokenizers import Tokenizer
 
 from reportflow.llm.hashing import BYTE_VALUES, pieces, prefix_sums, run_hash
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: Bytes of text for each bucket of words, which therefore holds far fewer.
-BUCKET_BYTES = 1 << 25
+BUCKET_BYTES = 1 << 24
 #: The split pattern of byte-level byte-pair encodings.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
@@ -104,6 +104,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
                     "block": [f"{task}-{n}"], "words": [_pack(word=words.take(pa.array(by_hash)))], "docs": [docs],
                     "places": [_pack_numbers(number[places])], "ranks": [_pack_numbers(rank[by_count])]})
                 n += 1
+            pa.default_memory_pool().release_unused()
 
     # both uses read all columns, so that Spark makes the shuffle once
     blocks = rows.mapInArrow(cut, "block string, words binary, docs binary, places binary, ranks binary").repartition("block")
@@ -121,14 +122,15 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
                     "words": pa.array([_pack(word=words.slice(edges[b], edges[b + 1] - edges[b])) for b in full], pa.binary())})
 
     def encode_bucket(table: pa.Table) -> pa.Table:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already, and threads would hold memory each
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         lists = [_unpack(w).column("word") for w in table.column("words").to_pylist()]
         coded = pa.concat_arrays(lists).dictionary_encode()
         words, ids, sizes = coded.dictionary.to_pylist(), [], []
-        for i in range(0, len(words), 10_000):
-            found = [e.ids for e in tokenizer.encode_batch_fast(words[i:i + 10_000], add_special_tokens=False)]
+        for i in range(0, len(words), 1000):
+            found = [e.ids for e in tokenizer.encode_batch_fast(words[i:i + 1000], add_special_tokens=False)]
             sizes += map(len, found)
             ids.append(np.fromiter((x for f in found for x in f), np.int32))
         ids, bounds = np.concatenate(ids), np.append(0, np.cumsum(sizes))
