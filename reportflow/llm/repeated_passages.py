@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.llm.shared_passages import Measure, merge_spans, repeated_spans
+from reportflow.llm.storage import release_memory
 from reportflow.llm.suffixes import earlier_matches
 
 PASSAGES = Measure(window=50, gram=32, words=True, earlier=True)
@@ -67,6 +68,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                                              ["row", "n_words", "n_removed", "kept"])
+        release_memory()
 
     row_type = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(cut, f"row {row_type}, n_words long, n_removed long, kept string").select("row.*", "n_words", "n_removed", "kept")

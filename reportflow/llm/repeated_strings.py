@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reportflow.llm.hashing import BYTE_VALUES, prefix_sums, run_hash
 from reportflow.llm.repeated_passages import LAST
 from reportflow.llm.shared_passages import Measure, merge_spans, repeated_spans
+from reportflow.llm.storage import release_memory
 from reportflow.llm.suffixes import corpus_order
 
 STRINGS = Measure(window=200, gram=110, words=False, earlier=False)
@@ -78,6 +79,7 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
                 out.append((len(data), len(data) - len(kept), len(merged), kept))
             columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (*[pa.int64()] * 3, pa.binary()), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
+        release_memory()
 
     row_type = rows.schema["row"].dataType.simpleString()
     return (rows.mapInArrow(cut, f"row {row_type}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -9,9 +9,9 @@ window; most text ends there.
 The context of an anchor holds all windows that can mark it. Occurrences with
 equal contexts form a class and settle one another. Classes that share an
 anchor but differ in context, mostly at the ends of a repeated passage, are
-dealt into shards of bounded size, each searched by an index of its own. An
-anchor with more classes than a shard holds is settled by grouping the hashes
-of its windows instead, which Spark combines before it shuffles them.
+packed into shards of bounded size, each searched by an index of its own. An
+anchor whose contexts exceed a shard is settled by grouping the hashes of its
+windows instead, which Spark combines before it shuffles them.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportflow.llm.hashing import BYTE_VALUES, Texts, mix, pieces, prefix_sums, run_hash, split_words
-from reportflow.llm.storage import keep
+from reportflow.llm.storage import keep, release_memory
 
-SHARD_CLASSES = 8192
+#: Most bytes of contexts in a shard; its search takes about 150 times as much memory.
+SHARD_BYTES = 1 << 21
 TEXTS = "doc long, text_key long, text string"
 CONTEXTS = "anchor long, context long, doc long, text_key long, at long, copies long, before int, content binary"
 
@@ -95,6 +96,7 @@ def _anchor_rows(measure: Measure) -> Callable[[Iterator[pa.RecordBatch]], Itera
                     batch.column("doc").take(own), batch.column("text_key").take(own), pa.array(at),
                     pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64))],
                     ["doc", "text_key", "at", "anchor", "context"])
+        release_memory()
     return rows
 
 
@@ -113,6 +115,7 @@ def _cut_contexts(measure: Measure) -> Callable[[Iterator[pa.RecordBatch]], Iter
                                 b" ".join(content) if measure.words else content))
                 columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (*[pa.int64()] * 6, pa.int32(), pa.binary()), strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["anchor", "context", "doc", "text_key", "at", "copies", "before", "content"])
+        release_memory()
     return rows
 
 
@@ -132,9 +135,26 @@ def _window_rows(measure: Measure) -> Callable[[Iterator[pa.RecordBatch]], Itera
                     [*(batch.column(c).take(own) for c in ("anchor", "context", "doc", "text_key", "at", "copies")), pa.array(shift.astype(np.int32)),
                      pa.array(one), pa.array(two)],
                     ["anchor", "context", "doc", "text_key", "at", "copies", "shift", "one", "two"])
+        release_memory()
     return rows
 
 
+def pack_anchors(contexts: DataFrame, most: int) -> DataFrame:
+    """The shard of every anchor: no shard holds more than ``most`` bytes of contexts.
+
+    Anchors that need over half a shard get one alone, and those that exceed it
+    have a null shard. The others are lined up within buckets of about a
+    hundred shards and cut where each half shard is full.
+    """
+    sizes = keep(contexts.groupBy("anchor").agg(F.sum(F.octet_length("content").cast("long")).alias("bytes")), "anchor-sizes")
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    bucket = F.when(F.col("bytes") * 2 <= most, F.pmod(F.xxhash64("anchor"), F.lit(total // (50 * most) + 1)))
+    before = F.sum("bytes").over(Window.partitionBy("bucket").orderBy("anchor")) - F.col("bytes")
+    packed = sizes.withColumn("bucket", bucket).where("bucket is not null").select("anchor", F.xxhash64("bucket", F.floor(before * 2 / most)).alias("shard"))
+    alone = sizes.where(F.col("bytes") * 2 > most).select("anchor", F.when(F.col("bytes") <= most, F.xxhash64("anchor")).alias("shard"))
+    return packed.union(alone)
+
+
 def repeated_spans(texts: DataFrame, measure: Measure, search: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
     """Spans of symbols, from ``start`` to before ``stop``, that repeated windows cover in each text.
 
@@ -158,23 +178,19 @@ def repeated_spans(texts: DataFrame, measure: Measure, search: Callable[[pa.Tabl
     open_classes = keep(classes.join(keep(sizes, "class-counts"), "anchor"), "open-classes")
     marks = (open_classes.select("first.doc", "first.text_key", F.struct("first.at", "anchor", "context", "copies").alias("mark"))
              .groupBy("doc", "text_key").agg(F.collect_list("mark").alias("marks")))
-    contexts = keep(texts.dropDuplicates(["doc", "text_key"]).join(marks, ["doc", "text_key"])
-                    .mapInArrow(_cut_contexts(measure), CONTEXTS), "contexts")
-    small = open_classes.where(F.col("classes") <= SHARD_CLASSES).select("anchor", "context")
-    large = open_classes.where(F.col("classes") > SHARD_CLASSES).select("anchor", "context")
-
-    shards = max(1, -(-open_classes.count() // SHARD_CLASSES))
+    contexts = keep(texts.join(marks, ["doc", "text_key"]).dropDuplicates(["doc", "text_key"])
+                    .select("doc", "text_key", "text", "marks").mapInArrow(_cut_contexts(measure), CONTEXTS), "contexts")
+    dealt = contexts.join(keep(pack_anchors(contexts, SHARD_BYTES), "shards"), "anchor")
 
     def settle(table: pa.Table) -> pa.Table:
         row, start, stop = search(table)
+        release_memory()
         before = table.column("before").to_numpy()[row]
         return pa.table({"anchor": table.column("anchor").take(pa.array(row)), "context": table.column("context").take(pa.array(row)),
                          "start": pa.array((start - before).astype(np.int32)), "stop": pa.array((stop - before).astype(np.int32))})
 
-    settled = (contexts.join(small, ["anchor", "context"], "left_semi")
-               .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-               .applyInArrow(settle, "anchor long, context long, start int, stop int"))
-    by_window = keep(contexts.join(large, ["anchor", "context"], "left_semi").mapInArrow(
+    settled = dealt.where("shard is not null").groupBy("shard").applyInArrow(settle, "anchor long, context long, start int, stop int")
+    by_window = keep(dealt.where("shard is null").drop("shard").mapInArrow(
         _window_rows(measure), "anchor long, context long, doc long, text_key long, at long, copies long, shift int, one long, two long"), "windows")
     place = F.struct("doc", "text_key", F.col("at") + F.col("shift"))
     same = by_window.groupBy("one", "two").agg(F.min("doc").alias("least"), ((F.min(place) < F.max(place)) | (F.max("copies") > 1)).alias("again"))

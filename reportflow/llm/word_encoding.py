@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reportflow.llm.hashing import BYTE_VALUES, pieces, prefix_sums, run_hash
+from reportflow.llm.storage import release_memory
 
 BLOCK_BYTES = 1 << 22
 #: Bytes of text for each bucket of words, which therefore holds far fewer.
@@ -104,7 +105,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
                     "block": [f"{task}-{n}"], "words": [_pack(word=words.take(pa.array(by_hash)))], "docs": [docs],
                     "places": [_pack_numbers(number[places])], "ranks": [_pack_numbers(rank[by_count])]})
                 n += 1
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     # both uses read all columns, so that Spark makes the shuffle once
     blocks = rows.mapInArrow(cut, "block string, words binary, docs binary, places binary, ranks binary").repartition("block")
@@ -120,6 +121,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([block] * len(full), pa.string()), "bucket": pa.array(full, pa.int32()),
                     "words": pa.array([_pack(word=words.slice(edges[b], edges[b + 1] - edges[b])) for b in full], pa.binary())})
+            release_memory()
 
     def encode_bucket(table: pa.Table) -> pa.Table:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already, and threads would hold memory each
@@ -139,6 +141,8 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             flat, own = _gather(ids, bounds, coded.indices.to_numpy()[at:at + len(words)])
             packed.append(_pack(ids=pa.ListArray.from_arrays(pa.array(own.astype(np.int32)), pa.array(flat))))
             at += len(words)
+        del tokenizer, coded, words, lists
+        release_memory()
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "ids": pa.array(packed, pa.binary())})
 
     encoded = (blocks.mapInArrow(deal, "block string, bucket int, words binary")
@@ -167,33 +171,16 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     # the printable character that stands for each byte in a vocabulary of this kind
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printable)))}
+    byte_of = {chr(b): chr(b) for b in printable} | {chr(256 + i): chr(b) for i, b in enumerate(sorted(set(range(256)) - set(printable)))}
     vocabulary = {i: p for p, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-    pieces_by_id = [bytes(byte_of[c] for c in p) if all(c in byte_of for c in p) else p.encode()
-                    for p in (vocabulary.get(i, "") for i in range(max(vocabulary) + 2))]  # the last stands for unknown ids
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces_by_id)
-    others = [c for c in encoded.columns if c != "text"]
-    rows = encoded.select(F.struct(*others).alias("row"), F.coalesce("token_ids", F.array().cast("array<int>")).alias("ids"))
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(shared.value, pa.large_binary())
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                ids = part.column("ids").flatten().to_numpy(zero_copy_only=False)
-                ids = np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1)
-                _, offsets, data = pa.concat_arrays([table.take(pa.array(ids, pa.int64()))]).buffers()
-                bounds = np.append(0, np.cumsum(part.column("ids").value_lengths().to_numpy()))
-                bounds = np.frombuffer(offsets, np.int64)[bounds]
-                data = data or pa.py_buffer(b"")
-                text = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(bounds.astype(np.int64)), data])
-                try:
-                    text = text.cast(pa.large_string()).cast(pa.string())
-                except pa.ArrowInvalid:
-                    text = pa.array([t.decode(errors="replace") for t in text.to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([part.column("row"), text], ["row", "text"])
-
-    return rows.mapInArrow(join, rows.select("row", F.lit("").alias("text")).schema).select("row.*", "text")
+    by_id = ["".join(byte_of[c] for c in p) if all(c in byte_of for c in p) else p.encode().decode("latin-1")
+             for p in (vocabulary.get(i, "") for i in range(max(vocabulary) + 1))]
+    # every byte is written as the character of its number, so pieces can be joined as text; Spark splits the list once, when it plans
+    edge = chr(256)
+    pieces_by_id = F.split(F.lit(edge.join(by_id)), edge)
+    joined = F.array_join(F.transform("token_ids", lambda i: F.when(i >= 0, F.get(pieces_by_id, i))), "")
+    text = F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))
+    return encoded.select(*(c for c in encoded.columns if c != "text"), F.coalesce(text, F.lit("")).alias("text"))
 
 
 def documents_encoded(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -22,10 +22,10 @@ def tokenizer_file():
     return os.path.join(folder, "byte_bpe_50k.json")
 
 
-@pytest.mark.parametrize(("block", "bucket"), [(1 << 23, 1 << 20), (30, 7)])
+@pytest.mark.parametrize(("block", "bucket"), [(1 << 22, 1 << 24), (30, 70)])
 def test_ids_and_texts_equal_the_librarys(make_docs, tokenizer_file, monkeypatch, block, bucket):
     monkeypatch.setattr(word_encoding, "BLOCK_BYTES", block)
-    monkeypatch.setattr(word_encoding, "BUCKET_WORDS", bucket)
+    monkeypatch.setattr(word_encoding, "BUCKET_BYTES", bucket)
     tokenizer = Tokenizer.from_file(tokenizer_file)
     encoded = encode(make_docs(TEXTS).withColumnRenamed("lang", "row"), tokenizer_file)
     assert encoded.columns == ["doc_id", "row", "source", "n_chars", "token_ids"]

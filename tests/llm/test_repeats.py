@@ -52,9 +52,9 @@ def without_strings(rows):
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard_classes", [8192, 3])
-def test_removal_equals_looking_up_every_window(make_docs, monkeypatch, shard_classes):
-    monkeypatch.setattr(shared_passages, "SHARD_CLASSES", shard_classes)
+@pytest.mark.parametrize("shard_bytes", [shared_passages.SHARD_BYTES, 20_000, 900])
+def test_removal_equals_looking_up_every_window(make_docs, monkeypatch, shard_bytes):
+    monkeypatch.setattr(shared_passages, "SHARD_BYTES", shard_bytes)
     texts = corpus()
     rows = list(zip(random.Random(2).sample(range(9999), len(texts)), texts, strict=True))
     docs = make_docs(rows).withColumnRenamed("lang", "doc")
@@ -72,3 +72,16 @@ def test_null_ids_repeated_rows_and_no_rows(make_docs):
     got = remove_repeated_strings(make_docs(rows)).collect()
     assert sorted(r.n_removed for r in got) == [0, 0, *[len(long)] * 3]
     assert remove_repeated_passages(make_docs([])).count() == 0 and remove_repeated_strings(make_docs([])).count() == 0
+
+
+def test_no_shard_exceeds_its_bytes(spark):
+    sizes = [*range(1, 60), 499, 500, 501, 900, 999, 1000, 1001, 5000]  # several anchors fill a shard alone, two are too large for any
+    rows = [(anchor, b"x" * part) for anchor, size in enumerate(sizes) for part in (size // 2, size - size // 2)]
+    packed = shared_passages.pack_anchors(spark.createDataFrame(rows, "anchor long, content binary"), 1000).collect()
+    assert sorted(r.anchor for r in packed) == list(range(len(sizes)))
+    assert sorted(sizes[r.anchor] for r in packed if r.shard is None) == [1001, 5000]
+    held = Counter()
+    for r in packed:
+        if r.shard is not None:
+            held[r.shard] += sizes[r.anchor]
+    assert max(held.values()) <= 1000 and len(held) < 15
