@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from reportflow.llm.hashing import BYTE_VALUES, pieces, prefix_sums, run_hash
 from reportflow.llm.storage import release_memory
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
 #: Bytes of text for each bucket of words, which therefore holds far fewer.
 BUCKET_BYTES = 1 << 24
 #: The split pattern of byte-level byte-pair encodings.
@@ -136,25 +136,26 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             sizes += map(len, found)
             ids.append(np.fromiter((x for f in found for x in f), np.int32))
         ids, bounds = np.concatenate(ids), np.append(0, np.cumsum(sizes))
-        packed, at = [], 0
+        packed, lengths, at = [], [], 0
         for words in lists:
             flat, own = _gather(ids, bounds, coded.indices.to_numpy()[at:at + len(words)])
-            packed.append(_pack(ids=pa.ListArray.from_arrays(pa.array(own.astype(np.int32)), pa.array(flat))))
+            packed.append(_pack_numbers(flat))
+            lengths.append(_pack_numbers(np.diff(own)))
             at += len(words)
         del tokenizer, coded, words, lists
         release_memory()
-        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "ids": pa.array(packed, pa.binary())})
+        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "ids": pa.array(packed, pa.binary()), "lengths": pa.array(lengths, pa.binary())})
 
     encoded = (blocks.mapInArrow(deal, "block string, bucket int, words binary")
-               .groupBy("bucket").applyInArrow(encode_bucket, "block string, bucket int, ids binary"))
+               .groupBy("bucket").applyInArrow(encode_bucket, "block string, bucket int, ids binary, lengths binary"))
     result = rows.select("row", F.array().cast("array<int>").alias("token_ids")).schema
 
     def join_back(block: pa.Table, replies: pa.Table) -> pa.Table:
         docs = _unpack(block.column("docs")[0].as_py())
         place, rank = (_unpack_numbers(block.column(c)[0].as_py()) for c in ("places", "ranks"))
-        ids = [_unpack(x).column("ids") for x in replies.sort_by("bucket").column("ids").to_pylist()]
-        lists = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *ids])
-        flat, own = _gather(lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int64), rank[place])
+        replies = replies.sort_by("bucket")
+        ids, lengths = (np.concatenate([np.zeros(0, np.int64), *map(_unpack_numbers, replies.column(c).to_pylist())]) for c in ("ids", "lengths"))
+        flat, own = _gather(ids, np.append(0, np.cumsum(lengths)).astype(np.int64), rank[place])
         bounds = own[np.append(0, np.cumsum(docs.column("size").to_numpy()))]
         return pa.table({"row": docs.column("row"), "token_ids": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat.astype(np.int32)))})
 
