@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.functions import text as tx
@@ -15,6 +16,7 @@ from reportflow.sources import tables as tb
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 REPORT_GROUP = "report-parser"
 SUMMARY_GROUP = "summary-lake"
+FIXES = ("legacy_encoding", "line_ends")
 
 
 def _rejects(raw: DataFrame) -> DataFrame:
@@ -53,6 +55,44 @@ def warning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.sum("n").alias("warnings"), F.count(F.lit(1)).alias("reports")))
 
 
+def repaired(value: Column, fixes: tuple[str, ...] = FIXES) -> Column:
+    """A report's raw bytes after the given fixes, in this order.
+
+    ``legacy_encoding`` reads bytes that are not UTF-8 as code page 949;
+    ``line_ends`` puts a CR before every LF that has none.
+    """
+    unknown = set(fixes) - set(FIXES)
+    if unknown:
+        raise ValueError(f"unknown fixes: {sorted(unknown)}")
+    if "legacy_encoding" in fixes:
+        def read_korean(data: bytes | None) -> bytes | None:
+            try:
+                return None if data is None else bytes(data).decode("cp949").encode()
+            except UnicodeDecodeError:
+                return data
+
+        @F.pandas_udf("binary")
+        def convert(values: pd.Series) -> pd.Series:
+            return values.map(read_korean)
+
+        value = F.coalesce(convert(F.when(~F.is_valid_utf8(value.cast("string")), value)), value)
+    if "line_ends" in fixes:  # one character for each byte, so that broken text passes unchanged
+        value = F.encode(F.regexp_replace(F.decode(value, "ISO-8859-1"), r"(?<!\r)\n", "\r\n"), "ISO-8859-1")
+    return value
+
+
+def reject_replay(spark: SparkSession, tables_dir: str, fixes: tuple[str, ...] = FIXES) -> DataFrame:
+    """Judge every rejected record anew after repairing its value: records by first reason and outcome.
+
+    ``outcome`` is ``accepted`` or the reason that is left. It tells which
+    fix of the parser would bring how many reports back.
+    """
+    rejects = pp.rejected(tb.read_log(spark, tables_dir)).select(*RECORD_ID, "timestamp", F.col("reason").alias("first_reason"), "value")
+    again = pp.classified(rejects.withColumn("value", repaired(F.col("value"), fixes)))
+    return (again.groupBy(F.col("first_reason").alias("reason"), F.coalesce("reason", F.lit("accepted")).alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 def duplicate_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose bytes equal an earlier record's, each pointing to the original.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.jobs import topics as tp
-from reportflow.operators.ordering import cut_lineage
+from reportflow.operators import reports as rp
 from reportflow.plans import parse as pp
 from reportflow.schemas import RECORD_ID
 from reportflow.sources import lake
@@ -23,29 +23,26 @@ def _root(spark: SparkSession, tables_dir: str, job: str, root: str | None) -> s
 
 def stream_partition_counts(spark: SparkSession, tables_dir: str, root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running record and tombstone counts per log partition, each record counted once."""
+    """Record and tombstone counts per log partition, each record counted once.
+
+    Every batch's own counts stay readable: ``pipeline.batch_counts(spark, root, ["topic", "partition"])``.
+    """
     root = _root(spark, tables_dir, "stream-partition-counts", root)
     raw = sp.read_log_stream(spark, tb.table_path(tables_dir, tb.RAW_TABLE), max_files_per_trigger)
-    ids = raw.select(*RECORD_ID, F.col("value").isNull().alias("tomb")).dropDuplicates(RECORD_ID)
-    q = sp.start_running_counts(ids, ["topic", "partition"],
-                                [F.count(F.lit(1)).alias("records"),
-                                 F.count_if(F.col("tomb")).alias("tombstones")],
-                                f"{root}/totals", f"{root}/checkpoint")
-    q.awaitTermination()
-    return sp.latest_totals(spark, f"{root}/totals", ["topic", "partition"])
+    ids = raw.select(*RECORD_ID, F.col("value").isNull().alias("tombstone"))
+    counts = [F.count(F.lit(1)).alias("records"), F.count_if("tombstone").alias("tombstones")]
+    sp.start_counts(ids, ["topic", "partition"], counts, root).awaitTermination()
+    return sp.total_counts(spark, root, ["topic", "partition"])
 
 
 def stream_reject_counts(spark: SparkSession, tables_dir: str, root: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running reject counts by reason while the raw log streams through the parser."""
+    """Reject counts by reason while the raw log streams through the parser, each record counted once."""
     root = _root(spark, tables_dir, "stream-reject-counts", root)
     raw = sp.read_log_stream(spark, tb.table_path(tables_dir, tb.RAW_TABLE), max_files_per_trigger)
-    rej = pp.classified(raw).select(*RECORD_ID, "reason").dropDuplicates(RECORD_ID)
-    q = sp.start_running_counts(rej.where(F.col("reason").isNotNull()), ["reason"],
-                                [F.count(F.lit(1)).alias("rejects")],
-                                f"{root}/totals", f"{root}/checkpoint")
-    q.awaitTermination()
-    return sp.latest_totals(spark, f"{root}/totals", ["reason"])
+    rejects = rp.keep_rows(pp.classified(raw).select(*RECORD_ID, "reason"), F.col("reason").isNotNull())
+    sp.start_counts(rejects, ["reason"], [F.count(F.lit(1)).alias("rejects")], root).awaitTermination()
+    return sp.total_counts(spark, root, ["reason"])
 
 
 def stream_summary_lake(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -76,7 +73,7 @@ def stream_parse_reports(spark: SparkSession, tables_dir: str, root: str | None
                          max_bytes: int = tp.MAX_PAYLOAD_BYTES, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse the raw log as it arrives and publish each accepted report's summary and full message.
 
-    Each batch is parsed once. Rejected records land in ``rejects`` under
+    Each batch is parsed once and kept while both topics are written. Rejected records land in ``rejects`` under
     ``root`` with their reason, messages over ``max_bytes`` in their topic's
     side output. Every write skips what an earlier try stored, so a failure
     between them loses and repeats nothing. Returns both topics read back.
@@ -86,12 +83,14 @@ def stream_parse_reports(spark: SparkSession, tables_dir: str, root: str | None
     outputs = ("summary", "full")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = cut_lineage(batch.dropDuplicates(RECORD_ID))
+        records = batch.dropDuplicates(RECORD_ID).persist()
         routes = tb.read_table(batch.sparkSession, tables_dir, tb.ROUTES_TABLE)
         lake.land(pp.rejected(records), f"{root}/rejects")
-        full = cut_lineage(pp.full_messages(records, routes))
+        full = pp.full_messages(records, routes).persist()
         for output in outputs:
             tp.publish(tp.framed_messages(full, reg, output), f"{root}/{output}", max_bytes)
+        full.unpersist()
+        records.unpersist()
 
     raw = sp.read_log_stream(spark, tb.table_path(tables_dir, tb.RAW_TABLE), max_files_per_trigger)
     sp.start_batches(raw, write, f"{root}/checkpoint").awaitTermination()

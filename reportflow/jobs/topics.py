@@ -21,9 +21,11 @@ from reportflow.functions import text as tx
 from reportflow.operators.ordering import cut_lineage
 from reportflow.plans import parse as pp
 from reportflow.schemas import RECORD_ID, avro_to_spark
+from reportflow.sources import avro_files
 from reportflow.sources import framing
 from reportflow.sources import lake
 from reportflow.sources import tables as tb
+from reportflow.streaming.positions import offset_range
 
 SUMMARY_SUBJECT_SUFFIX = "summary-value"
 SUMMARY_SCHEMA_ID = 21
@@ -98,11 +100,11 @@ def quarantine_summary_records(spark: SparkSession, tables_dir: str) -> DataFram
     return undecodable_rows(_summary_records(spark, tables_dir))
 
 
-def land_records(df: DataFrame, root: str) -> None:
+def land_records(df: DataFrame, root: str, max_records: int = lake.MAX_RECORDS_PER_FILE) -> None:
     """Land the outcome of :func:`decode_records`: decoded rows in ``root``, the others in ``root`` + ``-quarantine``."""
     df = cut_lineage(df)  # both writes read it
     lake.land(undecodable_rows(df), f"{root.rstrip('/')}-quarantine")
-    lake.land(decoded_rows(df), root)
+    lake.land(decoded_rows(df), root, max_records=max_records)
 
 
 def schema_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +158,7 @@ def roll_lake_files(spark: SparkSession, tables_dir: str, root: str | None = Non
                     max_records: int = lake.MAX_RECORDS_PER_FILE) -> DataFrame:
     """Land decoded summaries with files closed at ``max_records`` and list the files."""
     root = _lake_root(spark, tables_dir, f"summary-lake-{max_records}", root)
-    lake.land(decode_summary_payloads(spark, tables_dir), root, max_records=max_records)
+    land_records(_summary_records(spark, tables_dir), root, max_records)
     return lake.files(spark, root)
 
 
@@ -164,11 +166,11 @@ def lake_day_results(spark: SparkSession, tables_dir: str, first: dt.date | None
                      last: dt.date | None = None, root: str | None = None) -> DataFrame:
     """Records, passes and failures per day and model over a range of lake days.
 
-    A lake that has been landed is read as it is, and only in the range's folders.
+    Records that the lake does not hold yet are landed first. Results are read
+    only from the range's folders.
     """
     root = _lake_root(spark, tables_dir, "summary-lake", root)
-    if not lake.complete(spark, root):
-        land_records(_summary_records(spark, tables_dir), root)
+    land_records(_summary_records(spark, tables_dir), root)
     df = lake.read(spark, root, first, last)
     return (df.groupBy(*lake.PARTITION_COLUMNS, "MODEL")
             .agg(F.count(F.lit(1)).alias("records"),
@@ -208,8 +210,9 @@ def publish(payloads: DataFrame, root: str, max_bytes: int = MAX_PAYLOAD_BYTES)
     One pass writes both outcomes, so the payloads are built once: records
     land under ``root/outcome=published`` and records over ``max_bytes`` under
     ``root/outcome=too_large`` with their size and no value. The write is an
-    idempotent append keyed by the source record, so a replay adds nothing.
-    Returns the published records.
+    idempotent append keyed by the source record, so a replay adds nothing;
+    records lie in folders by range of offsets, and only the ranges of the new
+    ones are searched for copies. Returns the published records.
     """
     spark = payloads.sparkSession
     size = F.octet_length("value")
@@ -219,11 +222,13 @@ def publish(payloads: DataFrame, root: str, max_bytes: int = MAX_PAYLOAD_BYTES)
         F.lit(None).cast(T.BinaryType()).alias("key"),
         F.when(fits, F.col("value")).alias("value"),
         size.alias("bytes"),
-        F.when(fits, F.lit(PUBLISHED)).otherwise(F.lit(TOO_LARGE)).alias("outcome"))
+        F.when(fits, F.lit(PUBLISHED)).otherwise(F.lit(TOO_LARGE)).alias("outcome"),
+        offset_range(F.col("offset")).alias("range"))
     keys = [f"source_{c}" for c in RECORD_ID]
     if lake.has_data(spark, root):
-        out = out.join(spark.read.parquet(root).select(*keys), keys, "left_anti")
-    out.write.mode("append").option("compression", "gzip").partitionBy("outcome").parquet(root)
+        ranges = [r.range for r in out.select("range").distinct().collect()]
+        out = out.join(spark.read.parquet(root).where(F.col("range").isin(ranges)).select(*keys), keys, "left_anti")
+    out.write.mode("append").option("compression", "gzip").partitionBy("outcome", "range").parquet(root)
     return published(spark, root)
 
 
@@ -254,6 +259,27 @@ def publish_full_topic(spark: SparkSession, tables_dir: str, root: str | None =
     return publish(_payloads(spark, tables_dir, "full"), root, max_bytes)
 
 
+def export_avro_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write all summaries and full messages as Avro files for readers without a message log, and read them back.
+
+    Files lie in ``full`` and ``summary`` under ``root``, each under its
+    registered schema. The log is parsed once: summaries are taken from the
+    full messages' files. Running the job again writes nothing. Returns
+    output (``summary`` or ``full``), MASTER and DETAIL (NULL for summaries).
+    """
+    root = _lake_root(spark, tables_dir, "avro-files", root)
+    reg = registry(spark, tables_dir)
+    schemas = {"full": reg[FULL_SCHEMA_ID][1], "summary": reg[SUMMARY_SCHEMA_ID][1]}
+    save = lambda output: lambda df, path: avro_files.write(df, schemas[output], path)
+    parsed = pp.full_messages(tb.read_log(spark, tables_dir), tb.read_table(spark, tables_dir, tb.ROUTES_TABLE))
+    written = lake.write_once(parsed.select("MASTER", "DETAIL"), f"{root}/full", save("full"))
+    full = avro_files.read(spark, written, schemas["full"])
+    written = lake.write_once(full.select("MASTER.*"), f"{root}/summary", save("summary"))
+    summary = avro_files.read(spark, written, schemas["summary"])
+    summary = summary.select(F.lit("summary").alias("output"), F.struct(*summary.columns).alias("MASTER"), F.lit(None).cast(full.schema["DETAIL"].dataType).alias("DETAIL"))
+    return summary.union(full.select(F.lit("full").alias("output"), "MASTER", "DETAIL"))
+
+
 def _comparable(col: F.Column, dtype: T.DataType) -> F.Column:
     """The value with every map turned into its entries sorted by key, so it can be compared."""
     if isinstance(dtype, T.MapType):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def write_once(df: DataFrame, path: str) -> str:
+def write_once(df: DataFrame, path: str, save: Callable[[DataFrame, str], None] = lambda df, path: df.write.parquet(path)) -> str:
     """Write ``df`` below ``path`` unless an earlier try ended well; returns the folder of the try that did.
 
     Each try has a folder of its own, so one that was cut off is neither
@@ -85,7 +86,7 @@ def write_once(df: DataFrame, path: str) -> str:
         if complete(spark, done):
             return done
     new = f"{path}/try={uuid.uuid4().hex}"
-    df.write.parquet(new)
+    save(df, new)
     return new
 
 
@@ -93,14 +94,17 @@ def land(df: DataFrame, root: str, time_col: str = "timestamp",
          max_records: int = MAX_RECORDS_PER_FILE, keys: list[str] = RECORD_ID) -> None:
     """Append the records of ``df`` not yet in the lake, partitioned by UTC day.
 
-    The anti-join reads only the key columns of the lake. No shuffle is added
+    A record's copies have its timestamp, so only the days of the new records
+    are searched for them, and only by the key columns. No shuffle is added
     for the write: each task sorts its rows by day and writes one file at a
     time per folder, closing it at ``max_records``.
     """
     spark = df.sparkSession
     out = with_day_columns(df, time_col)
     if has_data(spark, root):
-        landed = spark.read.parquet(root).select(*keys)
+        days = out.select(*(F.col(c).cast("int") for c in PARTITION_COLUMNS)).distinct().collect()
+        known = [dt.date(*d) for d in days if d.year is not None]
+        landed = _read_all(spark, root).where(F.make_date(*PARTITION_COLUMNS).isin(known) | F.col("year").isNull()).select(*keys)
         out = out.join(landed, keys, "left_anti")
     (out.write.mode("append").option("maxRecordsPerFile", max_records)
         .option("compression", "snappy")

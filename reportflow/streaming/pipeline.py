@@ -1,24 +1,22 @@
 """Structured Streaming versions of the intake jobs.
 
-The parse is the same narrow plan as in batch. A record landed twice must
-count once, so streams drop repeated record ids with Spark's streaming
-deduplication (its state holds only the ids, after the rows are narrowed).
-Running aggregates are kept by Spark's streaming aggregation and written per
-micro-batch, in update mode, to one folder per batch id; a replayed batch
-that was already written in full is left alone. Progress lives in the
-checkpoint, so a restart neither loses nor repeats a batch.
+The parse is the same narrow plan as in batch. Counting streams keep no state
+in memory: every micro-batch stores the counts of the records it is the first
+to bring, and totals are their sums. Progress lives in the checkpoint, so a
+restart neither loses nor repeats a batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reportflow.schemas import RAW_SCHEMA
 from reportflow.sources import lake
+from reportflow.streaming import positions
 
 LAKE_TRIGGER = "5 minutes"
 
@@ -38,32 +36,32 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _batch_writer(out: str):
-    """foreachBatch sink: each batch's rows under ``out/batch_id=N``.
+def start_counts(rows: DataFrame, keys: list[str], aggs: list[Column], root: str) -> StreamingQuery:
+    """Count each micro-batch's new records by ``keys`` into a folder of its own, ``root/counts/batch_id=N``.
 
-    A batch cut off while it was written is written again beside the remains,
-    which hold the same totals and so do no harm.
+    ``rows`` has the columns of RECORD_ID and those that are counted. A record
+    counts in the batch that brings it first.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        lake.write_once(batch, f"{out}/batch_id={batch_id}")
-    return write
+        narrow = batch.persist()
+        fresh = positions.first_seen(narrow, f"{root}/positions", batch_id)
+        lake.write_once(fresh.groupBy(*keys).agg(*aggs), f"{root}/counts/batch_id={batch_id}")
+        narrow.unpersist()
+    return start_batches(rows, write, f"{root}/checkpoint")
 
 
-def start_running_counts(rows: DataFrame, keys: list[str], aggs: list, out: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start a stream of running aggregates per ``keys``, one update folder per batch."""
-    writer = (rows.groupBy(*keys).agg(*aggs).writeStream.outputMode("update")
-              .foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def batch_counts(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The counts that :func:`start_counts` stored: one row per batch and key."""
+    df = spark.read.parquet(f"{root}/counts")
+    values = [c for c in df.columns if c not in (*keys, "batch_id", "try")]
+    # a batch that was cut off while it was written may have left part of the same counts
+    return df.groupBy("batch_id", *keys).agg(*(F.max(v).alias(v) for v in values))
 
 
-def latest_totals(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The newest running total of each key across the written batch folders."""
-    df = spark.read.parquet(out)
-    values = [c for c in df.columns if c not in keys + ["batch_id", "try"]]
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return df.groupBy(*keys).agg(latest.alias("t")).select(*keys, *[F.col(f"t.{v}") for v in values])
+def total_counts(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The sums of all batches' counts by key."""
+    df = batch_counts(spark, root, keys)
+    return df.groupBy(*keys).agg(*(F.sum(v).alias(v) for v in df.columns if v not in (*keys, "batch_id")))
 
 
 def start_batches(records: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,

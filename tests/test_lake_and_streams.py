@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reportflow.jobs import parsing, streams, topics
+from reportflow.sources import lake
 from reportflow.sources import offsets as off
 from reportflow.sources import tables as tb
 
@@ -97,3 +98,22 @@ def test_publish_diverts_payloads_over_the_cap_and_replays_add_nothing(spark, sm
     assert all(r.reason == "too_large" and r.bytes > cap for r in rejects)
     assert all(len(r.value) <= cap and r.key is None for r in first)
     payloads.unpersist()
+
+
+def test_landing_searches_only_the_days_of_new_records(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="lake-")
+    rows = spark.range(6).selectExpr("'t' as topic", "0 as partition", "id as offset", "timestamp_seconds(1772400000 + 86400 * (id % 3)) as timestamp")
+    lake.land(rows, root)
+    searched = []
+    read = lake._read_all
+
+    def watched(spark, root):
+        df = read(spark, root)
+        searched.append(df)
+        return df
+
+    monkeypatch.setattr(lake, "_read_all", watched)
+    more = rows.where("offset % 3 = 1").unionByName(rows.where("offset = 1").withColumn("offset", F.lit(7).cast("long")))
+    lake.land(more, root)
+    assert len(searched) == 1
+    assert sorted(r.offset for r in spark.read.parquet(root).collect()) == [0, 1, 2, 3, 4, 5, 7]
