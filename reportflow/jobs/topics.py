@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reportflow.functions import avro
+from reportflow.functions import avro, flat_avro
 from reportflow.functions import text as tx
 from reportflow.operators.ordering import cut_lineage
 from reportflow.plans import parse as pp
@@ -66,13 +66,17 @@ def decode_records(records: DataFrame, reg: dict[int, tuple[str, str]]) -> DataF
     ``reason`` tells why a record does not decode: ``unknown_schema`` or
     ``bad_payload``; it is NULL for the others.
     """
-    summary_ids = [i for i, (subject, _) in reg.items() if subject.endswith(SUMMARY_SUBJECT_SUFFIX)]
+    writers = {i: json.loads(text) for i, (subject, text) in reg.items() if subject.endswith(SUMMARY_SUBJECT_SUFFIX)}
     reader = avro_to_spark(json.loads(reg[newest_summary_id(reg)][1]))
-    decoder = avro.json_decoder({i: reg[i][1] for i in summary_ids})
-    usable = F.col("magic_ok") & F.col("schema_id").isin(*summary_ids)
-    df = framing.unframe(records).withColumn("_json", F.when(usable, decoder(F.col("payload"), F.col("schema_id"))))
-    reason = F.when(~usable, F.lit("unknown_schema")).when(F.col("_json").isNull(), F.lit("bad_payload"))
-    return df.select(*RECORD_ID, "timestamp", "schema_id", reason.alias("reason"), "value", F.from_json("_json", reader).alias("rec"))
+    df = framing.unframe(records)
+    usable = F.coalesce(F.col("magic_ok") & F.col("schema_id").isin(*writers), F.lit(False))
+    rec = flat_avro.decode(F.col("payload"), F.col("schema_id"), {i: w for i, w in writers.items() if flat_avro.is_flat(w)}, reader)
+    nested = {i: reg[i][1] for i, w in writers.items() if not flat_avro.is_flat(w)}
+    if nested:
+        rec = F.when(F.col("schema_id").isin(*nested), F.from_json(avro.json_decoder(nested)(F.col("payload"), F.col("schema_id")), reader)).otherwise(rec)
+    once = pp.computed_once(df, [*RECORD_ID, "timestamp", "schema_id", "value"], [usable.alias("usable"), F.when(usable, rec).alias("rec")])
+    reason = F.when(~F.col("usable"), F.lit("unknown_schema")).when(F.col("rec").isNull(), F.lit("bad_payload"))
+    return once.select(*RECORD_ID, "timestamp", "schema_id", reason.alias("reason"), "value", "rec")
 
 
 def decoded_rows(df: DataFrame) -> DataFrame:
