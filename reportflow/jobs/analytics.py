@@ -187,7 +187,7 @@ def out_of_control_measurements(spark: SparkSession, tables_dir: str,
     share of the scan. Past the bound the measurements are shuffled by item
     and adaptive execution splits skewed items.
     """
-    rows = _final_body_rows(spark, tables_dir, ["TESTCODE", "LOG_EQUIP_CODE"])
+    rows = cut_lineage(_final_body_rows(spark, tables_dir, ["TESTCODE", "LOG_EQUIP_CODE"]))  # the log is parsed once for both uses
     lim = _limits(rows).where(F.col("lcl").isNotNull()).select(
         F.col("TESTCODE").alias("_code"), F.col("Test_Conditions").alias("_item"), "lcl", "ucl")
     lim = cut_lineage(lim)
@@ -285,6 +285,7 @@ def station_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = m.where(F.col("test_time").isNotNull()).select(
         "LOG_EQUIP_CODE", "test_time", "partition", "offset",
         (F.col("RESULT") == "FAIL").alias("failed"))
+    m = cut_lineage(m)  # the rankings and totals read these few columns several times
     order = ["test_time", "partition", "offset"]
     ranked = number_within_groups(m, ["LOG_EQUIP_CODE"], order, "rn")
     fails = number_within_groups(ranked.where(F.col("failed")), ["LOG_EQUIP_CODE"], order, "rf")

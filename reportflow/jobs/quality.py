@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reportflow.functions import text as tx
 from reportflow.jobs import parsing
+from reportflow.operators import reports as rp
 from reportflow.plans import parse as pp
 from reportflow.schemas import RAW_SCHEMA, RECORD_ID
 from reportflow.sources import offsets as off
@@ -20,8 +21,8 @@ FIXES = ("legacy_encoding", "line_ends")
 
 
 def _rejects(raw: DataFrame) -> DataFrame:
-    df = pp.classified(raw).where(F.col("reason").isNotNull())
-    return df.select(*RECORD_ID, "key", "timestamp", "reason")
+    df = pp.classified(raw).select(*RECORD_ID, "key", "timestamp", "reason")
+    return rp.keep_rows(df, F.col("reason").isNotNull())
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
