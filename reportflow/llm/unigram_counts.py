@@ -3,11 +3,13 @@
 A word's best segmentation is the cheapest path through its bytes. The distinct
 words of a block stand in a trie, level by level, and each node's cost and
 number of pieces are computed once, whatever number of words share the prefix.
+Very long words, which share none, are taken one at a time.
 """
 
 from __future__ import annotations
 
 import os
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,8 @@ from sentencepiece import SentencePieceProcessor
 from reportflow.llm.hashing import BYTE_VALUES, pieces, prefix_sums, run_hash, split_words
 
 BLOCK_BYTES = 1 << 22
+#: Words of more bytes, such as encoded files, do not enter the trie.
+LONG_WORD = 512
 #: Put before every word, as the vocabulary marks the beginning of a word.
 MARK = "▁".encode()
 #: Cost of a byte that no piece covers; each counts as one token.
@@ -42,6 +46,22 @@ def _table(costs: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, int]:
     return hashes[order], np.array(list(costs.values()), np.int64)[order] * STEP + 1, max(map(len, costs), default=1)
 
 
+def count_long(word: bytes, costs: dict[bytes, int]) -> int:
+    """Pieces in the cheapest segmentation of one word."""
+    sizes = sorted({len(p) for p in costs})
+    best = deque([0], maxlen=max(sizes, default=1))  # of the last prefixes
+    for end in range(1, len(word) + 1):
+        least = best[-1] + UNKNOWN * STEP + 1
+        for size in sizes:
+            if size > end:
+                break
+            cost = costs.get(word[end - size:end])
+            if cost is not None:
+                least = min(least, best[-size] + cost * STEP + 1)
+        best.append(least)
+    return best[-1] % STEP
+
+
 def count_pieces(data: np.ndarray, start: np.ndarray, size: np.ndarray, table: tuple[np.ndarray, np.ndarray, int]) -> np.ndarray:
     """Pieces in the cheapest segmentation of each word data[start:start + size]; all sizes are positive."""
     hashes, costs, longest = table
@@ -75,10 +95,11 @@ def count_tokens(documents: DataFrame, costs: dict[bytes, int]) -> DataFrame:
     Words are runs of bytes other than white space. Null and wordless texts have
     none. A column named n_tokens is replaced; all others pass through.
     """
-    table = documents.sparkSession.sparkContext.broadcast(_table(costs))
+    shared = documents.sparkSession.sparkContext.broadcast((_table(costs), costs))
     kept = documents.select([c for c in documents.columns if c != "n_tokens"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, costs = shared.value
         for batch in batches:
             counts = [np.zeros(0, np.int64)]
             for texts in pieces(batch.column("text").fill_null(""), BLOCK_BYTES):
@@ -91,7 +112,11 @@ def count_tokens(documents: DataFrame, costs: dict[bytes, int]) -> DataFrame:
                 own = place >= len(MARK)
                 data[own] = texts.data[(place - len(MARK) + np.repeat(words.start[first], size))[own]]
                 data[~own] = np.frombuffer(MARK, np.uint8)[place[~own]]
-                total = np.append(0, np.cumsum(count_pieces(data, start, size, table.value)[index]))
+                short = size <= LONG_WORD
+                found = np.empty(len(size), np.int64)
+                found[short] = count_pieces(data, start[short], size[short], table)
+                found[~short] = [count_long(data[a:a + n].tobytes(), costs) for a, n in zip(start[~short], size[~short], strict=True)]
+                total = np.append(0, np.cumsum(found[index]))
                 counts.append(np.diff(total[words.bounds]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(counts))], [*batch.schema.names, "n_tokens"])
 

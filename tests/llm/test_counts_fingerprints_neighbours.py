@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reportflow.llm.document_fingerprints import fingerprint_versions
 from reportflow.llm.nearest_vectors import nearest_neighbours
-from reportflow.llm.unigram_counts import MARK, UNKNOWN, count_tokens
+from reportflow.llm.unigram_counts import MARK, UNKNOWN, count_long, count_tokens
 
 
 def pieces_of(word, costs):
@@ -33,6 +34,15 @@ def test_token_counts_equal_the_cheapest_path_of_each_word(make_docs):
     assert count_tokens(make_docs([]), costs).count() == 0
 
 
+def test_a_long_unbroken_word_takes_seconds():
+    rnd = random.Random(5)
+    costs = {bytes(rnd.choices(b"abcdefgh", k=rnd.randint(1, 12))): rnd.randint(1, 40) for _ in range(3000)}
+    word = bytes(rnd.choices(b"abcdefgh", k=300_000))
+    began = time.process_time()
+    assert count_long(word[:2000], costs) == pieces_of(word[:2000], costs)
+    assert 60_000 < count_long(word, costs) < 300_000 and time.process_time() - began < 30
+
+
 def test_fingerprints_follow_the_order_and_measure_likeness(make_docs):
     rnd = random.Random(6)
     texts = ["\n".join(" ".join(f"é{rnd.randrange(999)}" for _ in range(12)) for _ in range(rnd.randint(1, 40))) for _ in range(60)]
