@@ -2,14 +2,11 @@
 
 The summary (MASTER) and measurement layouts are fixed lists of nullable string
 fields plus one overflow map. The lists are the parameter; the Spark types and
-the Avro schemas are derived from them, and a registered Avro schema can be
-turned back into a field list with :func:`record_field_names`.
+the Avro schemas are derived from them.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import types as T
 
 # The 32 fixed summary fields of a MASTER record, in schema order.
@@ -56,18 +53,6 @@ RAW_SCHEMA = T.StructType([
 STRING_MAP = T.MapType(T.StringType(), T.StringType())
 
 
-def master_type(fields: list[str] = SUMMARY_FIELDS, extra: list[str] = ()) -> T.StructType:
-    """Spark type of a summary record: nullable strings, then the overflow map."""
-    cols = [T.StructField(f, T.StringType()) for f in list(fields) + list(extra)]
-    return T.StructType(cols + [T.StructField(OVERFLOW_FIELD, STRING_MAP)])
-
-
-def measurement_type() -> T.StructType:
-    """Spark type of one DETAIL entry."""
-    cols = [T.StructField(f, T.StringType()) for f in CSV_FIELDS + ["INSP_DTL_SEQ", "IS_FINAL"]]
-    return T.StructType(cols + [T.StructField("RF_INFO", STRING_MAP)])
-
-
 def _nullable(avro_type) -> list:
     return ["null", avro_type]
 
@@ -105,11 +90,6 @@ def full_avro_schema(fields: list[str] = SUMMARY_FIELDS) -> dict:
     }
 
 
-def record_field_names(schema_text: str) -> list[str]:
-    """Top-level field names of a registered Avro record schema, in order."""
-    return [f["name"] for f in json.loads(schema_text)["fields"]]
-
-
 def avro_to_spark(avro_type) -> T.DataType:
     """Spark type of an Avro schema made of records, arrays, maps, strings and null unions."""
     if isinstance(avro_type, str):
