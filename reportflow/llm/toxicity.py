@@ -15,6 +15,8 @@ from reportflow.llm.hashing import pieces
 FOLDS = 5
 #: Most clean and most toxic labelled documents that the network is fitted on, in the order of a hash of their ids.
 FIT_DOCUMENTS = (3000, 1500)
+#: Longer texts are scored like all others, but the network is not fitted on them: the fitted ones fit into memory.
+FIT_TEXT_BYTES = 1 << 16
 
 
 def held_out(doc_id: Column) -> Column:
@@ -23,8 +25,9 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> dict[str, np.ndarray] | float:
-    """Train on at most FIT_DOCUMENTS labelled, not held-out documents.
+    """Train on at most FIT_DOCUMENTS labelled, not held-out documents, without texts over FIT_TEXT_BYTES.
 
+    Of rows that repeat a doc_id, the text that sorts first is used.
     With labels of one class only, or none, there is nothing to tell apart;
     the result is then that class (0 without labels) as the score of all.
     """
@@ -32,9 +35,9 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict[str, np.ndarray] | floa
              .where("id is not null and toxic in (0, 1)").where(~held_out(F.col("id"))))
     order = F.xxhash64("id")
     picked = [known.where(F.col("toxic") == k).orderBy(order, "id").limit(FIT_DOCUMENTS[k]) for k in (0, 1)]
-    texts = documents.select("doc_id", "text").where("text is not null")
+    texts = documents.select("doc_id", "text").where(F.octet_length("text") <= FIT_TEXT_BYTES)
     rows = (texts.join(F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("id"))
-            .select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]))
     label = rows.column("toxic").to_numpy().astype(np.float32)
     if len(set(label.tolist())) < 2:
         return float(label.max(initial=0))
