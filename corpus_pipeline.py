@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, told by runs of five words."""
+    """One document of each group of near duplicates, told by runs of five words; rows that share a doc_id stay or go together."""
     kept = near_duplicates.near_duplicates(docs, n_words=5).where("kept").select("doc_id").distinct()
     return docs.where("doc_id is null").union(docs.join(kept, "doc_id", "left_semi")).select(*COLUMNS)
 
