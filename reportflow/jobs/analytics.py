@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportflow.functions import text as tx
-from reportflow.operators.ordering import cut_lineage, number_within_groups
+from reportflow.jobs.quality import duplicate_resends
+from reportflow.operators.ordering import cut_lineage, next_within_groups, number_within_groups
 from reportflow.plans import parse as pp
 from reportflow.schemas import RECORD_ID, SUMMARY_FIELDS
 from reportflow.sources import tables as tb
@@ -35,11 +36,11 @@ def _with_test_time(df: DataFrame) -> DataFrame:
 
 
 def _final_body_rows(spark: SparkSession, tables_dir: str, master_cols: list[str],
-                     numeric: bool = True) -> DataFrame:
+                     numeric: bool = True, more: tuple[str, ...] = ()) -> DataFrame:
     """Final body measurements (IS_FINAL 'Y', INSP_DTL_SEQ not '0') with MASTER columns, once.
 
     With ``numeric`` only rows whose Measured_Value reads as a number are kept,
-    with that number in ``value``.
+    with that number in ``value``. ``more`` names further measurement columns.
     """
     raw, routes = _inputs(spark, tables_dir)
     df = pp.measurements_with_master(raw, routes, master_cols)
@@ -48,7 +49,7 @@ def _final_body_rows(spark: SparkSession, tables_dir: str, master_cols: list[str
     if numeric:
         df = df.where(F.col("value").isNotNull())
     return df.select(*RECORD_ID, "detail_pos", *master_cols, "Test_Conditions",
-                     "Measured_Value", "P_F", "value")
+                     "Measured_Value", "P_F", "value", *more)
 
 
 def pass_rate_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,13 +161,17 @@ def station_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 MAX_BROADCAST_ITEMS = 1_000_000
 
 
-def _limits(rows: DataFrame) -> DataFrame:
-    # sums of equal values round; such an item has that value as its mean and no spread
+def _spread(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Number, mean and sample standard deviation of ``value`` per group."""
+    # sums of equal values round; such a group has that value as its mean and no spread
     constant = F.min("value") == F.max("value")
     mean = F.when(constant, F.min("value")).otherwise(F.avg("value"))
     sd = F.when(constant & (F.count("value") > 1), 0.0).otherwise(F.stddev_samp("value"))
-    return (rows.groupBy("TESTCODE", "Test_Conditions")
-            .agg(F.count(F.lit(1)).alias("n"), mean.alias("mean"), sd.alias("sd"))
+    return rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), mean.alias("mean"), sd.alias("sd"))
+
+
+def _limits(rows: DataFrame) -> DataFrame:
+    return (_spread(rows, ["TESTCODE", "Test_Conditions"])
             .withColumn("lcl", F.col("mean") - 3 * F.col("sd"))
             .withColumn("ucl", F.col("mean") + 3 * F.col("sd")))
 
@@ -176,6 +181,21 @@ def spc_control_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _limits(_final_body_rows(spark, tables_dir, ["TESTCODE"]))
 
 
+def process_capability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each item's values fit between its specification limits (Cp) and around their middle (Cpk).
+
+    An item whose limits changed has a row for each pair of limits. Both
+    figures are NULL where the values have no spread.
+    """
+    rows = _final_body_rows(spark, tables_dir, ["TESTCODE"], more=("Lower_Limit", "Upper_Limit"))
+    rows = rows.select("TESTCODE", "Test_Conditions", "value", tx.as_number(F.col("Lower_Limit")).alias("lower"),
+                       tx.as_number(F.col("Upper_Limit")).alias("upper")).where("lower is not null and upper is not null")
+    sd = F.nullif("sd", F.lit(0.0))
+    return _spread(rows, ["TESTCODE", "Test_Conditions", "lower", "upper"]).withColumns({
+        "cp": (F.col("upper") - F.col("lower")) / (6 * sd),
+        "cpk": F.least(F.col("upper") - F.col("mean"), F.col("mean") - F.col("lower")) / (3 * sd)})
+
+
 def out_of_control_measurements(spark: SparkSession, tables_dir: str,
                                 max_broadcast: int = MAX_BROADCAST_ITEMS) -> DataFrame:
     """Final numeric measurements outside their item's three-sigma control limits.
@@ -302,6 +322,45 @@ def station_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.col("b.last.test_time").alias("streak_end"))
 
 
+def station_sessions(spark: SparkSession, tables_dir: str, gap: int = 1800) -> DataFrame:
+    """Each station's working sessions: runs of reports at most ``gap`` seconds apart by test time.
+
+    Reports in the same ``gap`` seconds of the clock are always of one session.
+    They are combined first, before the shuffle, so what is ordered per
+    station grows with the time that it ran and not with its reports.
+    """
+    m = _with_test_time(_master(spark, tables_dir, ["LOG_EQUIP_CODE", "RESULT", "DATE", "TIME"]))
+    m = m.where(F.col("test_time").isNotNull())
+    spans = (m.groupBy("LOG_EQUIP_CODE", F.floor(F.unix_seconds("test_time") / max(gap, 1)).alias("span"))
+             .agg(F.min("test_time").alias("start"), F.max("test_time").alias("end"),
+                  F.count(F.lit(1)).alias("reports"), F.count_if(F.col("RESULT") == "FAIL").alias("failed")))
+    by_time = Window.partitionBy("LOG_EQUIP_CODE").orderBy("span")
+    idle = F.unix_seconds("start") - F.unix_seconds(F.lag("end").over(by_time))
+    spans = spans.withColumn("idle", idle).withColumn("idle", F.when(F.col("idle") > gap, F.col("idle")))
+    return (spans.withColumn("session", F.count("idle").over(by_time)).groupBy("LOG_EQUIP_CODE", "session")
+            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("reports").alias("reports"),
+                 F.sum("failed").alias("failed"), F.max("idle").alias("idle_seconds")).drop("session"))
+
+
+def overturned_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, how many failed phones passed their next test, there or at another station.
+
+    Many overturned failures point to a faulty fixture, not to faulty phones.
+    Resent copies of a report are no tests of their own and are left out.
+    """
+    m = _with_test_time(_master(spark, tables_dir, ["OCTA_CELL_ID", "TESTCODE", "LOG_EQUIP_CODE", "RESULT", "DATE", "TIME"]))
+    m = m.where(F.col("test_time").isNotNull() & (F.col("OCTA_CELL_ID") != ""))
+    m = m.join(duplicate_resends(spark, tables_dir).select(*RECORD_ID), RECORD_ID, "left_anti")
+    m = cut_lineage(m.drop("timestamp", "DATE", "TIME"))  # read twice to find the next reports
+    m = next_within_groups(m, ["OCTA_CELL_ID", "TESTCODE"], ["test_time", *RECORD_ID], ["LOG_EQUIP_CODE", "RESULT"])
+    passed = F.col("next.RESULT").eqNullSafe("PASS")
+    elsewhere = passed & ~F.col("LOG_EQUIP_CODE").eqNullSafe(F.col("next.LOG_EQUIP_CODE"))
+    return (m.where(F.col("RESULT") == "FAIL").groupBy("LOG_EQUIP_CODE")
+            .agg(F.count(F.lit(1)).alias("failures"), F.count("next").alias("retested"),
+                 F.count_if(passed).alias("overturned"), F.count_if(elsewhere).alias("overturned_elsewhere"))
+            .withColumn("overturned_rate", F.col("overturned") / F.nullif("retested", F.lit(0))))
+
+
 def unit_measurement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final body measurements of retested units, each with the report's attempt number."""
     m = _unit_reports(spark, tables_dir, ["LOG_EQUIP_CODE"])

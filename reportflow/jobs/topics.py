@@ -20,7 +20,7 @@ from reportflow.functions import avro, flat_avro
 from reportflow.functions import text as tx
 from reportflow.operators.ordering import cut_lineage
 from reportflow.plans import parse as pp
-from reportflow.schemas import RECORD_ID, avro_to_spark
+from reportflow.schemas import CSV_FIELDS, RECORD_ID, avro_to_spark
 from reportflow.sources import avro_files
 from reportflow.sources import framing
 from reportflow.sources import lake
@@ -33,6 +33,9 @@ FULL_SCHEMA_ID = 22
 MAX_PAYLOAD_BYTES = 3 * 1024 * 1024
 PUBLISHED = "published"
 TOO_LARGE = "too_large"
+# What a landed measurement tells about its report, and how many share a file.
+REPORT_COLUMNS = ["MODEL", "TESTCODE", "LOG_EQUIP_CODE", "OCTA_CELL_ID", "DATE", "TIME"]
+MEASUREMENTS_PER_FILE = 2_000_000
 # The registry is configuration, not data; refuse to inline an unexpectedly large one.
 MAX_REGISTRY_ROWS = 10_000
 
@@ -192,6 +195,23 @@ def backfill_report_lake(spark: SparkSession, tables_dir: str, root: str | None
     return lake.read(spark, root).select(*m.columns, *lake.PARTITION_COLUMNS)
 
 
+def land_measurement_lake(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Land every measurement by UTC day with its report's model, station, unit and test time.
+
+    Analyses can then read the days and columns they need and parse nothing.
+    A measurement is known by its record and place in the report, so records
+    that a broken-off run landed in part are completed by the next one.
+    """
+    root = _lake_root(spark, tables_dir, "measurement-lake", root)
+    raw = tb.read_log(spark, tables_dir)
+    routes = tb.read_table(spark, tables_dir, tb.ROUTES_TABLE)
+    carried = [*RECORD_ID, "timestamp"]
+    rows = pp.measurements_with_master(raw, routes, REPORT_COLUMNS, carried)
+    columns = [*carried, *REPORT_COLUMNS, "detail_pos", *CSV_FIELDS, "INSP_DTL_SEQ", "IS_FINAL", "RF_INFO"]
+    lake.land(rows.select(*columns), root, max_records=MEASUREMENTS_PER_FILE, keys=[*RECORD_ID, "detail_pos"], source=raw)
+    return lake.read(spark, root).select(*columns, *lake.PARTITION_COLUMNS)
+
+
 def _payloads(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
     """Accepted records of the landed log with ``value``, see :func:`framed_messages`."""
     raw = tb.read_log(spark, tables_dir)

@@ -9,7 +9,7 @@ counts in earlier buckets are added from a small summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -25,6 +25,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _with_bucket(df: DataFrame, column: str) -> DataFrame:
+    """Add ``_bucket``, which rises with the column: a timestamp's hour, any other type's value."""
+    value = F.col(column)
+    if isinstance(df.schema[column].dataType, TimestampType):
+        value = F.floor(F.unix_seconds(value) / 3600)
+    return df.withColumn("_bucket", value)
+
+
+def _same_bucket(groups: list[str]) -> Column:
+    """Join condition of rows and a summary whose group columns and bucket begin with ``_g_``."""
+    cond = F.lit(True)
+    for g in [*groups, "_bucket"]:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    return cond
+
+
 def number_within_groups(df: DataFrame, groups: list[str], order: list[str],
                          out: str = "rank") -> DataFrame:
     """Add ``out``: the 1-based rank of each row within its group by ``order``.
@@ -34,17 +50,28 @@ def number_within_groups(df: DataFrame, groups: list[str], order: list[str],
     gives the bucket: a timestamp its hour, any other type its value. Nothing
     is sampled, so the ranks are right on any session.
     """
-    first = F.col(order[0])
-    if isinstance(df.schema[order[0]].dataType, TimestampType):
-        first = F.floor(F.unix_seconds(first) / 3600)
-    rows = df.withColumn("_bucket", first)
+    rows = _with_bucket(df, order[0])
     sizes = rows.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(*(F.col(g).alias(f"_g_{g}") for g in groups), F.col("_bucket").alias("_g__bucket"),
                          F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
     own = F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(*order))
-    cond = F.lit(True)
-    for g in [*groups, "_bucket"]:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
-    ranked = rows.withColumn("_own", own).join(sizes, cond).withColumn(out, (F.col("_before") + F.col("_own")).cast("int"))
+    ranked = rows.withColumn("_own", own).join(sizes, _same_bucket(groups)).withColumn(out, (F.col("_before") + F.col("_own")).cast("int"))
     return ranked.drop("_bucket", "_own", "_before", "_g__bucket", *[f"_g_{g}" for g in groups])
+
+
+def next_within_groups(df: DataFrame, groups: list[str], order: list[str], columns: list[str],
+                       out: str = "next") -> DataFrame:
+    """Add ``out``: ``columns`` of the row that follows within the group by ``order``, as a struct; NULL for the last.
+
+    Groups, order and buckets are those of :func:`number_within_groups`. The
+    last row of a bucket is followed by the first one of the group's next
+    bucket, which comes from a summary with one row per group and bucket.
+    """
+    rows = _with_bucket(df, order[0]).withColumn("_row", F.struct(*columns))
+    firsts = rows.groupBy(*groups, "_bucket").agg(F.min_by("_row", F.struct(*order)).alias("_first"))
+    later = F.lead("_first").over(Window.partitionBy(*groups).orderBy("_bucket"))
+    firsts = firsts.select(*(F.col(g).alias(f"_g_{g}") for g in [*groups, "_bucket"]), later.alias("_later"))
+    own = F.lead("_row").over(Window.partitionBy(*groups, "_bucket").orderBy(*order))
+    found = rows.withColumn("_own", own).join(firsts, _same_bucket(groups)).withColumn(out, F.coalesce("_own", "_later"))
+    return found.drop("_bucket", "_row", "_own", "_later", *[f"_g_{g}" for g in [*groups, "_bucket"]])

@@ -117,11 +117,11 @@ def measurement_detail(raw: DataFrame, routes=None) -> DataFrame:
     return measurement_rows_long(raw, routes)
 
 
-def measurements_with_master(raw: DataFrame, routes, columns: list[str]) -> DataFrame:
-    """Measurement rows of accepted records with chosen MASTER fields beside them.
+def measurements_with_master(raw: DataFrame, routes, columns: list[str], carried: list[str] = RECORD_ID) -> DataFrame:
+    """Measurement rows of accepted records with chosen MASTER fields and ``carried`` record columns beside them.
 
     Both come from the same parse of the same row, so no join is needed.
     """
-    df = computed_once(accepted_reports(raw, routes), RECORD_ID,
+    df = computed_once(accepted_reports(raw, routes), carried,
                        [*[F.col("MASTER")[c].alias(c) for c in columns], "measurements"])
-    return explode_entries(df, "measurements", RECORD_ID + columns, "pos")
+    return explode_entries(df, "measurements", carried + columns, "pos")

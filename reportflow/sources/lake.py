@@ -91,18 +91,21 @@ def write_once(df: DataFrame, path: str, save: Callable[[DataFrame, str], None]
 
 
 def land(df: DataFrame, root: str, time_col: str = "timestamp",
-         max_records: int = MAX_RECORDS_PER_FILE, keys: list[str] = RECORD_ID) -> None:
+         max_records: int = MAX_RECORDS_PER_FILE, keys: list[str] = RECORD_ID,
+         source: DataFrame | None = None) -> None:
     """Append the records of ``df`` not yet in the lake, partitioned by UTC day.
 
     A record's copies have its timestamp, so only the days of the new records
-    are searched for them, and only by the key columns. No shuffle is added
+    are searched for them, and only by the key columns. The days come from
+    ``source``, if given: the records that ``df`` was derived from at some cost, with
+    the same time column. No shuffle is added
     for the write: each task sorts its rows by day and writes one file at a
     time per folder, closing it at ``max_records``.
     """
     spark = df.sparkSession
     out = with_day_columns(df, time_col)
     if has_data(spark, root):
-        days = out.select(*(F.col(c).cast("int") for c in PARTITION_COLUMNS)).distinct().collect()
+        days = (out if source is None else with_day_columns(source, time_col)).select(*(F.col(c).cast("int") for c in PARTITION_COLUMNS)).distinct().collect()
         known = [dt.date(*d) for d in days if d.year is not None]
         landed = _read_all(spark, root).where(F.make_date(*PARTITION_COLUMNS).isin(known) | F.col("year").isNull()).select(*keys)
         out = out.join(landed, keys, "left_anti")

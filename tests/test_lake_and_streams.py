@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reportflow.jobs import parsing, streams, topics
+from reportflow.schemas import RECORD_ID
 from reportflow.sources import lake
 from reportflow.sources import offsets as off
 from reportflow.sources import tables as tb
@@ -38,6 +39,25 @@ def test_landing_twice_changes_nothing(spark, small):
         assert (ts.year, ts.month, ts.day) in days
 
 
+def test_measurements_of_later_records_join_landed_days(spark, small, tmp_path):
+    part, root = str(tmp_path / "part"), str(tmp_path / "lake")
+    for name in (tb.RAW_TABLE, tb.ROUTES_TABLE):
+        rows = tb.read_table(spark, small, name)
+        (rows.where("offset % 3 = 0") if name == tb.RAW_TABLE else rows).write.parquet(tb.table_path(part, name))
+    some = topics.land_measurement_lake(spark, part, root=root).count()
+    landed = topics.land_measurement_lake(spark, small, root=root)
+    want = parsing.measurement_detail(spark, small)
+    assert 0 < some < landed.count()
+    assert _sorted(landed.select(want.columns)) == _sorted(want)
+    master = parsing.master_records(spark, small)
+    beside = landed.select(*RECORD_ID, *topics.REPORT_COLUMNS).distinct()
+    assert beside.exceptAll(master.select(beside.columns)).count() == 0
+    times = landed.select(*RECORD_ID, "timestamp").distinct()
+    assert times.exceptAll(tb.read_log(spark, small).select(times.columns)).count() == 0
+    assert landed.where("make_date(year, month, day) <> date(timestamp)").count() == 0
+    assert _sorted(topics.land_measurement_lake(spark, small, root=root)) == _sorted(landed)
+
+
 def test_files_respect_the_record_limit(spark, small):
     root = tempfile.mkdtemp(prefix="lake-")
     files = topics.roll_lake_files(spark, small, root=root, max_records=3).collect()

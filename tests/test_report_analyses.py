@@ -6,12 +6,14 @@ import datetime as dt
 import math
 import os
 import re
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
 
 from reportflow.functions.text import NUMBER_PATTERN
 from reportflow.jobs import analytics
+from reportflow.jobs.quality import duplicate_resends
 from reportflow.plans import parse as pp
 from reportflow.sources import tables as tb
 
@@ -121,3 +123,51 @@ def test_overflow_keys(spark, tables, messages):
             values[key][value] += 1
     want = [(key, c.total(), len(c), min(c, key=lambda v: (-c[v], v))) for key, c in values.items()]
     assert _rows(analytics.overflow_key_catalog(spark, tables)) == sorted(want, key=repr) and want
+
+
+def test_process_capability(spark, tables, messages):
+    items = defaultdict(list)
+    for m in messages:
+        for d in m.DETAIL:
+            row = [_number(x) for x in (d.Measured_Value, d.Lower_Limit, d.Upper_Limit)]
+            if d.IS_FINAL == "Y" and d.INSP_DTL_SEQ != "0" and None not in row:
+                items[m.MASTER.TESTCODE, d.Test_Conditions, *row[1:]].append(row[0])
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in analytics.process_capability(spark, tables).collect()}
+    assert got.keys() == items.keys() and got
+    for key, values in items.items():
+        mean, sd = statistics.fmean(values), statistics.stdev(values) if len(values) > 1 else None
+        cp, cpk = ((key[3] - key[2]) / (6 * sd), min(key[3] - mean, mean - key[2]) / (3 * sd)) if sd else (None, None)
+        for a, b in zip(got[key], (len(values), mean, sd, cp, cpk), strict=True):
+            assert a == b or math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("gap", [0, 60, 1800])
+def test_station_sessions(spark, tables, messages, gap):
+    stations, want = defaultdict(list), []
+    for m in sorted((m for m in messages if _test_time(m)), key=_place):
+        sessions, at = stations[m.MASTER.LOG_EQUIP_CODE], _test_time(m)
+        idle = int((at - sessions[-1][1]).total_seconds()) if sessions else None
+        if idle is None or idle > gap:
+            sessions.append([at, at, 0, 0, idle])
+        sessions[-1][1] = at
+        sessions[-1][2] += 1
+        sessions[-1][3] += m.MASTER.RESULT == "FAIL"
+    want = [(station, *s) for station, sessions in stations.items() for s in sessions]
+    assert _rows(analytics.station_sessions(spark, tables, gap)) == sorted(want, key=repr) and want
+
+
+def test_overturned_failures(spark, tables, messages):
+    resent = {(r.topic, r.partition, r.offset) for r in duplicate_resends(spark, tables).collect()}
+    units, stations = defaultdict(list), defaultdict(Counter)
+    for m in sorted((m for m in messages if _test_time(m) and m.MASTER.OCTA_CELL_ID), key=lambda m: (_test_time(m), m.topic, m.partition, m.offset)):
+        if (m.topic, m.partition, m.offset) not in resent:
+            units[m.MASTER.OCTA_CELL_ID, m.MASTER.TESTCODE].append(m.MASTER)
+    for tests in units.values():
+        for one, following in zip(tests, [*tests[1:], None], strict=True):
+            if one.RESULT == "FAIL":
+                passed = following is not None and following.RESULT == "PASS"
+                stations[one.LOG_EQUIP_CODE].update(failures=1, retested=following is not None, overturned=passed,
+                                                    elsewhere=passed and following.LOG_EQUIP_CODE != one.LOG_EQUIP_CODE)
+    want = [(s, c["failures"], c["retested"], c["overturned"], c["elsewhere"], c["overturned"] / c["retested"] if c["retested"] else None) for s, c in stations.items()]
+    assert _rows(analytics.overturned_failures(spark, tables)) == sorted(want, key=repr)
+    assert sum(r[3] for r in want)
