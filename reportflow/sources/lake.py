@@ -90,6 +90,14 @@ def write_once(df: DataFrame, path: str, save: Callable[[DataFrame, str], None]
     return new
 
 
+def finished(spark: SparkSession, path: str) -> dict[int, str]:
+    """The results of numbered runs that :func:`write_once` wrote to ``path``/run=N: number and folder of each that ended well."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/run=*/try=*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker) or []
+    folders = [st.getPath().getParent() for st in found]
+    return {int(f.getParent().getName().removeprefix("run=")): f.toString() for f in folders}
+
+
 def land(df: DataFrame, root: str, time_col: str = "timestamp",
          max_records: int = MAX_RECORDS_PER_FILE, keys: list[str] = RECORD_ID,
          source: DataFrame | None = None) -> None:
