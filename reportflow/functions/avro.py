@@ -114,7 +114,8 @@ def encode_hex(col: Column, schema) -> Column:
                       ).otherwise(F.lit("00"))
     if kind == "map":
         values = schema["values"]
-        body = F.array_join(F.transform(F.map_entries(col), lambda e: F.concat(
+        # sorted, so that equal maps have equal bytes
+        body = F.array_join(F.transform(F.array_sort(F.map_entries(col)), lambda e: F.concat(
             _string_hex(e["key"]), encode_hex(e["value"], values))), "")
         return F.when(F.size(col) > 0, F.concat(_count_hex(F.size(col)), body, F.lit("00"))
                       ).otherwise(F.lit("00"))

@@ -169,6 +169,20 @@ def roll_lake_files(spark: SparkSession, tables_dir: str, root: str | None = Non
     return lake.files(spark, root)
 
 
+def compact_summary_lake(spark: SparkSession, root: str, target: str | None = None,
+                         max_records: int = lake.MAX_RECORDS_PER_FILE) -> DataFrame:
+    """Merge the small files of a lake into a new one beside it, and report the files of each day before and after.
+
+    The new lake lies below ``target`` (``root`` + ``-compacted`` by default);
+    column ``lake`` names its folder, or ``root`` where nothing had to be merged.
+    """
+    new = lake.compact(spark, root, target or f"{root.rstrip('/')}-compacted", max_records)
+    counted = lambda folder, *counts: lake.files(spark, folder).select(*lake.PARTITION_COLUMNS, *counts)
+    both = counted(root, "records", F.lit(1).alias("files_before"), F.lit(0).alias("files_after")).union(counted(new, F.lit(0), F.lit(0), F.lit(1)))
+    return (both.groupBy(*lake.PARTITION_COLUMNS).agg(*(F.sum(c).alias(c) for c in ("records", "files_before", "files_after")))
+            .withColumn("lake", F.lit(new)))
+
+
 def lake_day_results(spark: SparkSession, tables_dir: str, first: dt.date | None = None,
                      last: dt.date | None = None, root: str | None = None) -> DataFrame:
     """Records, passes and failures per day and model over a range of lake days.
@@ -219,13 +233,16 @@ def _payloads(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
     return framed_messages(pp.full_messages(raw, routes), registry(spark, tables_dir), output)
 
 
+def framed_value(reg: dict[int, tuple[str, str]], output: str) -> F.Column:
+    """A parsed record's ``summary`` or ``full`` message as framed Avro, from its MASTER and DETAIL."""
+    if output == "summary":
+        return avro.framed(F.col("MASTER"), reg[SUMMARY_SCHEMA_ID][1], SUMMARY_SCHEMA_ID)
+    return avro.framed(F.struct("MASTER", "DETAIL"), reg[FULL_SCHEMA_ID][1], FULL_SCHEMA_ID)
+
+
 def framed_messages(full: DataFrame, reg: dict[int, tuple[str, str]], output: str) -> DataFrame:
     """Parsed records with ``value``: their ``summary`` or ``full`` message, framed Avro."""
-    if output == "summary":
-        value = avro.framed(F.col("MASTER"), reg[SUMMARY_SCHEMA_ID][1], SUMMARY_SCHEMA_ID)
-    else:
-        value = avro.framed(F.struct("MASTER", "DETAIL"), reg[FULL_SCHEMA_ID][1], FULL_SCHEMA_ID)
-    return full.select(*RECORD_ID, value.alias("value"))
+    return full.select(*RECORD_ID, framed_value(reg, output).alias("value"))
 
 
 def publish(payloads: DataFrame, root: str, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:

@@ -14,7 +14,7 @@ import hashlib
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportflow.functions import text as tx
@@ -142,3 +142,40 @@ def files(spark: SparkSession, root: str) -> DataFrame:
     """One row per data file: its day folder, path and record count."""
     df = _read_all(spark, root).select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file"))
     return df.groupBy(*PARTITION_COLUMNS, "file").agg(F.count(F.lit(1)).alias("records"))
+
+
+def _contents(spark: SparkSession, root: str) -> dict[tuple, tuple]:
+    """What each day folder holds, whatever the order of its rows: their number and the sum of their hashes."""
+    df = _read_all(spark, root)
+    row = F.xxhash64(F.to_json(F.struct(*sorted(df.columns))))
+    days = df.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("n"), F.sum(row.cast("decimal(38,0)")).alias("hashes"))
+    return {(d.year, d.month, d.day): (d.n, d.hashes) for d in days.collect()}
+
+
+def compact(spark: SparkSession, root: str, target: str, max_records: int = MAX_RECORDS_PER_FILE) -> str:
+    """Write the lake anew with as few files a day as ``max_records`` allows; returns the folder to use from then on.
+
+    The new lake lies below ``target``, and ``root`` stays as it is, so a run
+    that is cut off does no harm: its folder is never returned. A lake that
+    has no file too many is not written again, and ``root`` is returned.
+
+    A row's file follows from its place in the old files and the number of
+    rows in those before, so rows are shuffled once and never ranked.
+    """
+    old = files(spark, root)
+    needed = F.ceil(F.sum("records") / max_records)
+    if old.groupBy(*PARTITION_COLUMNS).agg(F.count("file").alias("n"), needed.alias("needed")).where("n > needed").isEmpty():
+        return root
+    earlier = Window.partitionBy(*PARTITION_COLUMNS).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = old.select(F.col("file").alias("_file"), F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("_start"))
+    df = _read_all(spark, root)
+    rows = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")).join(starts, "_file")
+    padded = {c: F.lpad(F.col(c).cast("string"), 4 if c == "year" else 2, "0") for c in PARTITION_COLUMNS}
+    rows = (rows.withColumn("_part", F.floor((F.col("_start") + F.col("_row")) / max_records))
+            .repartition(*PARTITION_COLUMNS, "_part").select(*df.columns).withColumns(padded))
+    new = f"{target.rstrip('/')}/{uuid.uuid4().hex}"
+    (rows.write.option("maxRecordsPerFile", max_records).option("compression", "snappy")
+     .partitionBy(*PARTITION_COLUMNS).parquet(new))
+    if _contents(spark, new) != _contents(spark, root):
+        raise RuntimeError(f"{new} does not hold the rows of {root}, which may have changed meanwhile; go on using {root}")
+    return new
