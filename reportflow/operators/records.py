@@ -1,18 +1,15 @@
-"""Removing landed copies of log records without shuffling their payloads.
+"""Removing landed copies of log records without shuffling all their payloads.
 
 A log record may be landed more than once; copies are equal in every column
 and share their position ``(topic, partition, offset)``. Removing them with
 ``dropDuplicates`` would shuffle every record's value. Instead only positions
-are shuffled: they are counted (a few bytes per record, combined map-side) to
-find the positions held more than once. When those fit a checked row bound
-they are broadcast and the records are filtered where they were read. Past
-the bound every record is deduplicated by a shuffle.
+are shuffled, to find those held more than once. Their hashes are marked in a
+bitmap of fixed size, which every task gets. Records that are not marked are
+passed on where they were read; only marked ones are shuffled.
 
-When each row carries its place in the landed files (file and row number, as
-:func:`with_row_identity` adds from a Parquet scan), one copy per repeated
-position is chosen in the same aggregation and the filter keeps exactly that
-copy, so the values are read once. Without it the records held once pass
-through and only the copies are shuffled, at the cost of a second scan.
+The plan is the same at every size, and reads the values twice: for the records
+that pass and for the marked ones. Two positions can share a mark, so a record
+without copies may be shuffled too, but only copies are ever removed.
 """
 
 from __future__ import annotations
@@ -20,61 +17,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.operators.ordering import cut_lineage
+from reportflow.functions import bitmaps
 from reportflow.schemas import RECORD_ID
 
-# Most repeated positions broadcast to every task: about 150 bytes each with
-# the chosen copy's file name, so some 300 MB at the bound.
-MAX_BROADCAST_POSITIONS = 2_000_000
+#: Bitmaps of 4 KB that make up the marks: 64 MB at most, for 2^29 different marks.
+BITMAPS = 1 << 14
 
-# Columns that name a row's place in the landed files.
-ROW_IDENTITY = ["_landed_file", "_landed_row"]
 
-
-def with_row_identity(scan: DataFrame) -> DataFrame:
-    """Add the file and row number of each row of a Parquet scan (:data:`ROW_IDENTITY`)."""
-    return scan.select("*", F.col("_metadata.file_path").alias(ROW_IDENTITY[0]),
-                       F.col("_metadata.row_index").alias(ROW_IDENTITY[1]))
-
-
-def distinct_records(df: DataFrame, keys: list[str] = RECORD_ID,
-                     max_broadcast: int = MAX_BROADCAST_POSITIONS,
-                     identity: list[str] | None = None) -> DataFrame:
+def distinct_records(df: DataFrame, keys: list[str] = RECORD_ID, n_bitmaps: int = BITMAPS) -> DataFrame:
     """``df`` with one row per ``keys``; rows sharing their keys must be copies.
 
-    ``identity`` names columns that tell every row of ``df`` apart (such as
-    :data:`ROW_IDENTITY`); they are dropped from the result.
+    ``n_bitmaps``, a power of two, sets the number of marks.
     """
-    if identity:
-        return _keep_chosen_copy(df, keys, max_broadcast, identity)
-    repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > 1).select(*keys))
-    repeated = cut_lineage(repeated)
-    n = repeated.limit(max_broadcast + 1).count()
-    if n == 0:
-        return df
-    if n > max_broadcast:
-        return df.dropDuplicates(keys)
-    positions = F.broadcast(repeated)
-    single = df.join(positions, keys, "left_anti")
-    copies = df.join(positions, keys, "left_semi").dropDuplicates(keys)
-    return single.unionByName(copies)
-
-
-def _keep_chosen_copy(df: DataFrame, keys: list[str], max_broadcast: int,
-                      identity: list[str]) -> DataFrame:
-    """One scan of ``df``: keep rows at unrepeated positions and the first copy of the rest."""
-    place = F.struct(*identity)
-    chosen = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"), F.min(place).alias("_keep"))
-              .where(F.col("_copies") > 1).select(*keys, "_keep"))
-    # Written once to the checkpoint folder (when set) so counting and
-    # broadcasting do not aggregate the positions twice.
-    chosen = cut_lineage(chosen)
-    n = chosen.limit(max_broadcast + 1).count()
-    if n == 0:
-        return df.drop(*identity)
-    if n > max_broadcast:
-        return df.dropDuplicates(keys).drop(*identity)
-    joined = df.join(F.broadcast(chosen), keys, "left")
-    kept = joined.where(F.col("_keep").isNull() | (F.col("_keep") == place))
-    return kept.drop("_keep", *identity)
+    mark = F.xxhash64(*keys)
+    bitmap = mark.bitwiseAND(n_bitmaps - 1).alias("_bitmap")
+    bit = F.shiftrightunsigned(mark, 32).bitwiseAND(bitmaps.BITS - 1).alias("_bit")
+    repeated = df.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    marks = repeated.select(bitmap, bit).groupBy("_bitmap").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    looked_up = lambda how: df.select("*", bitmap, bit).join(F.broadcast(marks), "_bitmap", how)
+    marked = bitmaps.holds(F.col("_bits"), F.col("_bit"))
+    # an inner join, so that Spark drops this half when nothing is marked
+    copies = looked_up("inner").where(marked).select(*df.columns).dropDuplicates(keys)
+    return looked_up("left").where(~marked).select(*df.columns).union(copies)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportflow.functions import bitmaps
 from reportflow.schemas import RECORD_ID
 from reportflow.sources import lake
 
@@ -43,8 +44,7 @@ def first_seen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     rows = batch.dropDuplicates(RECORD_ID).withColumns({
         "block": F.bitmap_bucket_number(F.col("offset") + 1), "bit": F.bitmap_bit_position(F.col("offset") + 1), "range": offset_range(F.col("offset"))})
     ranges = [r.range for r in rows.select("range").distinct().collect()]
-    byte = F.conv(F.hex(F.substring("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    known = F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False))
+    known = bitmaps.holds(F.col("bits"), F.col("bit"))
     fresh = rows.join(_earlier(batch.sparkSession, root, ranges, batch_id), ["topic", "partition", "block"], "left").where(~known)
     (rows.groupBy("topic", "partition", "block", "range").agg(F.bitmap_construct_agg("bit").alias("bits")).withColumn("batch", F.lit(batch_id).cast("long"))
      .repartition("range").write.mode("append").partitionBy("range").parquet(root))

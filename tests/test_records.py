@@ -1,8 +1,12 @@
-"""Removing landed copies of log records agrees with dropDuplicates on both paths."""
+"""Removing landed copies of log records agrees with dropDuplicates."""
 
 from __future__ import annotations
 
-from reportflow.operators.records import ROW_IDENTITY, distinct_records, with_row_identity
+import pytest
+from pyspark.sql import functions as F
+
+from reportflow.operators.records import distinct_records
+from reportflow.schemas import RECORD_ID
 
 
 def _rows(df):
@@ -14,35 +18,29 @@ def _landed(spark):
     for i in range(400):
         value = None if i % 11 == 0 else (b"" if i % 13 == 0 else f"r{i}".encode())
         row = (f"t{i % 2}", i % 3, i, value)
-        rows.append(row)
         # One record landed many times, a few landed twice, the rest once.
-        copies = 25 if i == 7 else (2 if i % 17 == 0 else 1)
-        rows.extend([row] * (copies - 1))
+        rows.extend([row] * (25 if i == 7 else (2 if i % 17 == 0 else 1)))
     return spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
 
 
-def test_copies_removed_on_broadcast_and_shuffle_paths(spark):
+def test_copies_are_removed(spark):
     df = _landed(spark).repartition(5)
-    want = _rows(df.dropDuplicates(["topic", "partition", "offset"]))
+    want = _rows(df.dropDuplicates(RECORD_ID))
     assert len(want) == 400
-    assert _rows(distinct_records(df)) == want
-    assert _rows(distinct_records(df, max_broadcast=3)) == want
+    got = distinct_records(df)
+    assert got.columns == df.columns and _rows(got) == want
 
 
-def test_no_copies_passes_the_input_through(spark):
-    df = spark.createDataFrame([("t", 0, i, b"x") for i in range(50)],
-                               "topic string, partition int, offset long, value binary")
-    assert distinct_records(df) is df
+@pytest.mark.parametrize("copies", [1, 2])
+def test_records_without_copies_stay_when_they_share_a_mark(spark, copies):
+    # 20,000 repeated positions set nearly half of the 32,768 marks, so thousands of single records are marked too
+    single = spark.range(20_000, 40_000)
+    df = spark.range(20_000).withColumn("n", F.explode(F.array_repeat(F.lit(1), copies))).select("id").union(single)
+    df = df.selectExpr("'t' as topic", "cast(id % 4 as int) as partition", "id as offset", "cast(id as string) as value")
+    got = distinct_records(df, n_bitmaps=1)
+    assert (got.count(), got.distinct().count()) == (40_000, 40_000)
+    assert got.exceptAll(df.distinct()).isEmpty()
 
 
-def test_copies_told_apart_by_their_place_in_the_files(spark, tmp_path):
-    path = str(tmp_path / "landed")
-    _landed(spark).repartition(4).write.parquet(path)
-    df = spark.read.parquet(path)
-    want = _rows(df.dropDuplicates(["topic", "partition", "offset"]))
-    assert len(want) == 400
-    scan = with_row_identity(spark.read.parquet(path))
-    got = distinct_records(scan, identity=ROW_IDENTITY)
-    assert got.columns == df.columns
-    assert _rows(got) == want
-    assert _rows(distinct_records(scan, max_broadcast=3, identity=ROW_IDENTITY)) == want
+def test_an_empty_log_stays_empty(spark):
+    assert distinct_records(_landed(spark).limit(0)).isEmpty()
