@@ -24,7 +24,8 @@ from reportflow.llm.hashing import Texts, mix, pieces, prefix_sums, run_hash, sp
 CELLS = 8
 #: A long paragraph is cut after words whose hash is divisible by this, so that an edit leaves other parts alone.
 PART_WORDS = 12
-BATCH_ROWS = 400
+#: Texts are compared in batches of so many rows or characters, whichever is reached first.
+BATCH_ROWS, BATCH_CHARS = 400, 1 << 22
 
 
 def paragraph_digests(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -156,14 +157,15 @@ def fingerprint_versions(documents: DataFrame) -> DataFrame:
             .repartition("range").sortWithinPartitions("range", "lent", F.desc_nulls_last("doc_id"), "text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, before = [], None
+        waiting, size, before = [], 0, None
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if before is not None and not before[3] and before[2] == row[2]:
                     waiting.append((before[0], before[1], row[1]))
-                    if len(waiting) == BATCH_ROWS:
+                    size += len(before[1]) + len(row[1])
+                    if len(waiting) == BATCH_ROWS or size >= BATCH_CHARS:
                         yield _compare(waiting)
-                        waiting = []
+                        waiting, size = [], 0
                 before = row
         if waiting:
             yield _compare(waiting)

@@ -26,7 +26,9 @@ ARC_FIELDS = {
     b"2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length"),
 }
 RECORDS_PER_FILE = 10_000
-PLACES = "path string, place long, digest string, rank long, id string, url string, date string"
+BATCH_BYTES = 1 << 23
+PLACES = "digest string, rank long, id string, url string, date string"
+RECORDS = "id string, date string, url string, ip string, type string, headers int, content binary"
 
 
 class ArcRecord(NamedTuple):
@@ -102,6 +104,13 @@ def _rank(record: ArcRecord, header: bytes) -> int:
     return -1
 
 
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = [c.split() for c in schema.split(", ")]
+    columns = zip(*rows, strict=True) if rows else [()] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields, strict=True)], [name for name, _ in fields])
+
+
 def write_warc(archives: DataFrame, folder: str, rank_header: str = "X-Record-Number", least_payload: int = 0) -> None:
     """Convert ARC archives to gzipped WARC archives in ``folder``, which must not exist.
 
@@ -109,8 +118,9 @@ def write_warc(archives: DataFrame, folder: str, rank_header: str = "X-Record-Nu
     gives them; names of archives are unique, and null contents hold no records.
     Of records with equal payloads of at least ``least_payload`` bytes, the one
     with the largest value of the HTTP header ``rank_header`` is written whole
-    (the largest identifier, if tied) and the others as revisits of it. Each
-    task holds one archive at a time.
+    (the largest identifier, if tied) and the others as revisits of it. Archives
+    are split into records where they are read, so a task holds one archive at
+    a time, and only records and their digests are shuffled.
     """
     archives = archives.select("path", F.coalesce("content", F.lit(b"")).alias("content"))
 
@@ -121,39 +131,50 @@ def write_warc(archives: DataFrame, folder: str, rank_header: str = "X-Record-Nu
                 for r in read_arc(unpack(content.as_py())):
                     payload = r.payload
                     if len(payload) >= least_payload:
-                        rows.append((path, r.place, payload_digest(payload), _rank(r, rank_header.encode()), *_identify(path, r)[:1], r.fields["url"], _identify(path, r)[1]))
-                names = [c.split()[0] for c in PLACES.split(", ")]
-                yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], pa.schema(
-                    [(n, pa.int64() if n in ("place", "rank") else pa.string()) for n in names]))
+                        name, date = _identify(path, r)
+                        rows.append((payload_digest(payload), _rank(r, rank_header.encode()), name, r.fields["url"], date))
+                yield _batch(rows, PLACES)
 
     found = keep(archives.mapInArrow(places, PLACES), "records")
     original = F.max(F.struct("rank", "id", "url", "date")).alias("original")
     originals = keep(found.groupBy("digest").agg(original, F.count("*").alias("n")).where("n > 1"), "originals")
-    revisits = (found.join(originals, "digest").where("id <> original.id")
-                .groupBy("path").agg(F.collect_list(F.struct("place", "original.id", "original.url", "original.date")).alias("revisits")))
+    revisits = found.join(originals, "digest").where("id <> original.id").select("id", F.col("original").alias("first"))
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content, revisits in zip(*batch.columns, strict=True):
-                path, again, out = path.as_py(), {r["place"]: r for r in revisits.as_py() or ()}, []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+                rows, size = [], 0
                 for r in read_arc(unpack(content.as_py())):
-                    (name, date), first = _identify(path, r), again.get(r.place)
-                    block = r.content[:r.headers] if first else r.content
-                    headers = [("WARC-Type", "revisit" if first else "response" if r.headers else "resource"), ("WARC-Record-ID", name), ("WARC-Date", date),
-                               ("WARC-Target-URI", r.fields["url"]), ("WARC-IP-Address", r.fields["ip"]), ("WARC-Payload-Digest", f"sha1:{payload_digest(r.payload)}"),
-                               ("WARC-Block-Digest", f"sha1:{payload_digest(block)}")]
-                    if first:
-                        headers += [("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), ("WARC-Refers-To", first["id"]),
-                                    ("WARC-Refers-To-Target-URI", first["url"]), ("WARC-Refers-To-Date", first["date"])]
-                    headers += [("Content-Type", "application/http;msgtype=response" if r.headers else r.fields["type"]), ("Content-Length", str(len(block)))]
-                    head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers) + "\r\n"
-                    out.append(head.encode() + block + b"\r\n")
-                    if len(out) == 256:
-                        yield pa.RecordBatch.from_pydict({"record": pa.array(out, pa.binary())})
-                        out = []
-                yield pa.RecordBatch.from_pydict({"record": pa.array(out, pa.binary())})
-
-    records = archives.join(revisits, "path", "left").select("path", "content", "revisits").mapInArrow(convert, "record binary")
+                    rows.append((*_identify(path, r), r.fields["url"], r.fields["ip"], r.fields["type"], r.headers, r.content))
+                    size += len(r.content)
+                    if size >= BATCH_BYTES:
+                        yield _batch(rows, RECORDS)
+                        rows, size = [], 0
+                yield _batch(rows, RECORDS)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out, size = [], 0
+            for row in zip(*batch.columns, strict=True):
+                name, date, url, ip, kind, http, content, first = (v.as_py() for v in row)
+                block = content[:http] if first else content
+                headers = [("WARC-Type", "revisit" if first else "response" if http else "resource"), ("WARC-Record-ID", name), ("WARC-Date", date),
+                           ("WARC-Target-URI", url), ("WARC-IP-Address", ip), ("WARC-Payload-Digest", f"sha1:{payload_digest(content[http:])}"),
+                           ("WARC-Block-Digest", f"sha1:{payload_digest(block)}")]
+                if first:
+                    headers += [("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), ("WARC-Refers-To", first["id"]),
+                                ("WARC-Refers-To-Target-URI", first["url"]), ("WARC-Refers-To-Date", first["date"])]
+                headers += [("Content-Type", "application/http;msgtype=response" if http else kind), ("Content-Length", str(len(block)))]
+                head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers) + "\r\n"
+                out.append(head.encode() + block + b"\r\n")
+                size += len(block)
+                if size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pydict({"record": pa.array(out, pa.binary())})
+                    out, size = [], 0
+            yield pa.RecordBatch.from_pydict({"record": pa.array(out, pa.binary())})
+
+    records = (archives.mapInArrow(split, RECORDS).join(revisits, "id", "left")
+               .select(*(c.split()[0] for c in RECORDS.split(", ")), "first").mapInArrow(convert, "record binary"))
     # the text writer puts bytes out as they are; its line end closes the record
     (records.select(F.col("record").cast("string")).write.option("lineSep", "\r\n").option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))

@@ -8,9 +8,11 @@ import time
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from reportflow.llm.document_fingerprints import fingerprint_versions
+from reportflow.llm.document_fingerprints import fingerprint_versions, paragraph_digests
+from reportflow.llm.hashing import pieces
 from reportflow.llm.nearest_vectors import nearest_neighbours
 from reportflow.llm.unigram_counts import MARK, UNKNOWN, count_long, count_tokens
 
@@ -63,6 +65,26 @@ def test_fingerprints_follow_the_order_and_measure_likeness(make_docs):
     assert len(twice) == 3 and {r.near_next for r in twice} == {1.0}
 
 
+def test_likeness_is_the_shared_part_of_all_paragraph_parts(make_docs):
+    rnd = np.random.default_rng(5)
+    lines = [" ".join(rnd.choice(["red", "tree", "ünder", "sky", "7", "walks"], rnd.integers(1, 40))) for _ in range(60)]
+    texts = ["\n".join(rnd.choice(lines, n)) for n in (1, 3, 20, 20, 200, 200, 0, 0, 3000)]
+    texts[3], texts[5] = texts[2] + "\nmore", texts[4].replace("tree", "bush", 2)
+
+    def parts(text):
+        return set(paragraph_digests(next(pieces(pa.array([text], pa.string()))))[1].tolist())
+
+    def alike(one, two):
+        one, two = parts(one), parts(two)
+        return len(one & two) / len(one | two) if one | two else 1.0
+
+    got = {r.doc_id: r for r in fingerprint_versions(make_docs(list(enumerate(texts)))).collect()}
+    for i, text in enumerate(texts):
+        following, half = texts[i - 1], len(text) // 2
+        edited = text[:len(text) - half] + following[:half]
+        assert got[i].near_next == pytest.approx(alike(text, following)) and got[i].near_edited == pytest.approx(alike(text, edited))
+
+
 def test_neighbours_reach_nine_tenths_of_the_true_ones(spark):
     rnd = np.random.default_rng(3)
     centres = rnd.standard_normal((30, 24))
