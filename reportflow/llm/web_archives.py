@@ -173,7 +173,8 @@ def write_warc(archives: DataFrame, folder: str, rank_header: str = "X-Record-Nu
                     out, size = [], 0
             yield pa.RecordBatch.from_pydict({"record": pa.array(out, pa.binary())})
 
-    records = (archives.mapInArrow(split, RECORDS).join(revisits, "id", "left")
+    # revisits are short rows dealt evenly by id, so hashing them spares sorting the contents
+    records = (archives.mapInArrow(split, RECORDS).join(revisits.hint("shuffle_hash"), "id", "left")
                .select(*(c.split()[0] for c in RECORDS.split(", ")), "first").mapInArrow(convert, "record binary"))
     # the text writer puts bytes out as they are; its line end closes the record
     (records.select(F.col("record").cast("string")).write.option("lineSep", "\r\n").option("compression", "gzip")
