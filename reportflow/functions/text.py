@@ -43,8 +43,14 @@ TIME_PATTERN = r"^([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 
 def ws_trim(col: Column) -> Column:
-    """Trim report white space from both ends (plain ``trim`` removes only spaces)."""
-    return F.btrim(col, F.lit(WHITESPACE))
+    """Trim report white space from both ends (plain ``trim`` removes only spaces).
+
+    Trimming by a set of characters is slow, and most values need none: they
+    start and end with a visible ASCII character. ``col`` is read several times, so
+    give a column or a lambda's variable, not a costly expression.
+    """
+    visible = lambda c: (c >= "!") & (c < "\x7f")
+    return F.when(visible(col) & visible(F.substring(col, -1, 1)), col).otherwise(F.btrim(col, F.lit(WHITESPACE)))
 
 
 def is_blank(col: Column) -> Column:

@@ -29,14 +29,14 @@ def with_last_flags(df: DataFrame, keys: Column, out: str) -> DataFrame:
     the lambda body, evaluating it once per element.
     """
     tmp = f"_{out}_sorted"
-    df = df.withColumn(tmp, F.array_sort(
+    df = df.withColumn(tmp, F.sort_array(
         F.transform(keys, lambda k, i: F.struct(k.alias("k"), i.alias("i")))))
     s = F.col(tmp)
     pairs = F.arrays_zip(s.alias("cur"), F.slice(s, 2, F.size(s)).alias("nxt"))
     flagged = F.transform(pairs, lambda z: F.struct(
         z["cur"]["i"].alias("i"),
         (z["nxt"].isNull() | ~z["nxt"]["k"].eqNullSafe(z["cur"]["k"])).alias("last")))
-    return df.withColumn(out, F.transform(F.array_sort(flagged), lambda e: e["last"])).drop(tmp)
+    return df.withColumn(out, F.transform(F.sort_array(flagged), lambda e: e["last"])).drop(tmp)
 
 
 def csv_rows(lines: Column) -> Column:
@@ -69,18 +69,50 @@ def rf_info(name: Column) -> Column:
     return F.when(qualifies, F.map_from_arrays(F.slice(keys, 1, n), F.transform(parts, tx.ws_trim)))
 
 
-def with_measurements(df: DataFrame) -> DataFrame:
-    """Add ``measurements``: boot rows then body rows, each with its final flag,
-    sequence, detail position and (for the RF layout) RF_INFO.
+def with_name_flags(df: DataFrame) -> DataFrame:
+    """Add ``boot_final`` and ``body_final``: for each line, whether no later line of its section has its name."""
+    for s in ("boot", "body"):
+        names = F.transform(F.transform(f"{s}_lines", lambda line: F.substring_index(line, ",", 1)), tx.ws_trim)
+        df = with_last_flags(df, names, f"{s}_final")
+    return df
 
-    Needs ``boot_lines``, ``body_lines`` and ``layout``. Each entry holds
-    ``section``, ``pos``, ``detail_pos``, the nine CSV fields, ``INSP_DTL_SEQ``,
-    ``IS_FINAL`` and ``RF_INFO``.
+
+def _final(last: Column) -> Column:
+    return F.when(last, F.lit("Y")).otherwise(F.lit("N"))
+
+
+def measurement_rows(df: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per measurement beside the ``keep`` columns: boot rows, then body rows.
+
+    Needs the columns of :func:`with_name_flags` and ``layout``. Adds ``section``,
+    ``pos``, ``detail_pos``, the nine CSV fields, ``INSP_DTL_SEQ``, ``IS_FINAL`` and
+    (for the RF layout) ``RF_INFO``. Lines become rows before they are split,
+    so only the fields that a query reads are cut out and trimmed.
+    """
+    def entries(section: str) -> Column:
+        zipped = F.arrays_zip(F.col(f"{section}_lines").alias("line"), F.col(f"{section}_final").alias("last"))
+        return F.transform(zipped, lambda z, i: F.struct(
+            F.lit(section).alias("section"), (i + 1).alias("pos"), z["line"].alias("_line"), z["last"].alias("_last")))
+
+    rows = df.select(*keep, F.col("layout").alias("_layout"), F.size("boot_lines").alias("_n_boot"),
+                     F.inline_outer(F.concat(entries("boot"), entries("body"))))
+    rows = rows.where(F.col("pos").isNotNull()).withColumn("_fields", F.split("_line", ",", -1))
+    boot = F.col("section") == "boot"
+    rows = rows.select(
+        *keep, "section", "pos", F.when(boot, F.col("pos")).otherwise(F.col("_n_boot") + F.col("pos")).alias("detail_pos"),
+        *[tx.ws_trim(F.get("_fields", k)).alias(name) for k, name in enumerate(CSV_FIELDS)],
+        F.when(boot, F.lit("0")).otherwise(F.col("pos").cast("string")).alias("INSP_DTL_SEQ"),
+        _final(F.col("_last")).alias("IS_FINAL"), "_layout")
+    rf = F.when(F.col("_layout") == "rf", rf_info(F.col("Test_Conditions")))
+    return rows.withColumn("RF_INFO", rf).drop("_layout")
+
+
+def with_detail(df: DataFrame) -> DataFrame:
+    """Add ``DETAIL`` as the message schema carries it: the fields of all measurements, in order.
+
+    Needs the columns of :func:`with_name_flags` and ``layout``.
     """
-    df = df.withColumns({"_boot_rows": csv_rows(F.col("boot_lines")),
-                         "_body_rows": csv_rows(F.col("body_lines"))})
-    df = with_last_flags(df, F.transform("_boot_rows", lambda r: r["Test_Conditions"]), "_boot_final")
-    df = with_last_flags(df, F.transform("_body_rows", lambda r: r["Test_Conditions"]), "_body_final")
+    df = df.withColumns({f"_{s}_rows": csv_rows(F.col(f"{s}_lines")) for s in ("boot", "body")})
     # RF_INFO per row, computed outside the row lambda so the layout test
     # (which reads the raw bytes) is evaluated once per report.
     no_rf = F.array().cast(T.ArrayType(STRING_MAP))
@@ -90,31 +122,12 @@ def with_measurements(df: DataFrame) -> DataFrame:
                      .otherwise(no_rf)
         for s in ("boot", "body")})
 
-    def entries(rows: str, flags: str, section: str, boot: bool) -> Column:
-        zipped = F.arrays_zip(F.col(rows).alias("r"), F.col(flags).alias("last"),
+    def entries(section: str) -> Column:
+        zipped = F.arrays_zip(F.col(f"_{section}_rows").alias("r"), F.col(f"{section}_final").alias("last"),
                               F.col(f"_{section}_rf").alias("rf"))
-        return F.transform(
-            zipped,
-            lambda z, i: F.struct(
-                F.lit(section).alias("section"),
-                z["r"]["pos"].alias("pos"),
-                F.lit(None).cast("int").alias("detail_pos"),
-                *[z["r"][c].alias(c) for c in CSV_FIELDS],
-                (F.lit("0") if boot else (i + 1).cast("string")).alias("INSP_DTL_SEQ"),
-                F.when(z["last"], F.lit("Y")).otherwise(F.lit("N")).alias("IS_FINAL"),
-                z["rf"].alias("RF_INFO"),
-            ),
-        )
-
-    both = F.concat(entries("_boot_rows", "_boot_final", "boot", True),
-                    entries("_body_rows", "_body_final", "body", False))
-    df = df.withColumn("measurements", F.transform(both, lambda m, i: m.withField("detail_pos", i + 1)))
-    return df.drop("_boot_rows", "_body_rows", "_boot_final", "_body_final", "_boot_rf", "_body_rf")
-
-
-DETAIL_FIELDS = CSV_FIELDS + ["INSP_DTL_SEQ", "IS_FINAL", "RF_INFO"]
-
-
-def detail(measurements: Column) -> Column:
-    """DETAIL as the message schema carries it: the measurement fields only, in order."""
-    return F.transform(measurements, lambda m: F.struct(*[m[c].alias(c) for c in DETAIL_FIELDS]))
+        return F.transform(zipped, lambda z, i: F.struct(
+            *[z["r"][c].alias(c) for c in CSV_FIELDS],
+            (F.lit("0") if section == "boot" else (i + 1).cast("string")).alias("INSP_DTL_SEQ"),
+            _final(z["last"]).alias("IS_FINAL"), z["rf"].alias("RF_INFO")))
+
+    return df.withColumn("DETAIL", F.concat(entries("boot"), entries("body"))).drop("_boot_rows", "_body_rows", "_boot_rf", "_body_rf")

@@ -69,17 +69,17 @@ def accepted_reports(raw: DataFrame, routes=None, fields: list[str] = SUMMARY_FI
     """One row per accepted record with every parse product.
 
     Columns: topic, partition, offset, key, timestamp, test_code, layout,
-    clean, boot/header/body/tail, their ``*_lines`` arrays, ``measurements``,
-    ``pairs``, ``warnings``, ``MASTER`` and ``DETAIL``. Unused columns are
+    clean, boot/header/body/tail, their ``*_lines`` arrays, ``boot_final``,
+    ``body_final``, ``pairs``, ``warnings``, ``MASTER`` and ``DETAIL``. Unused columns are
     pruned by Spark, so a summary-only query never builds the measurements.
     """
     df = classified(raw).select(*CARRIED, "test_code", "clean", "i_init", "i_test", "i_end", "reason")
     df = rp.keep_rows(df, F.col("reason").isNull()).drop("reason")
     df = rp.with_lines(rp.sections(df))
     df = rp.with_layout(df, routes)
-    df = ms.with_measurements(df)
+    df = ms.with_name_flags(df)
     df = sm.with_master(sm.with_pairs(df, fields), fields)
-    return df.withColumn("DETAIL", ms.detail(F.col("measurements")))
+    return ms.with_detail(df)
 
 
 def rejected(raw: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def measurement_rows_long(raw: DataFrame, routes=None) -> DataFrame:
     Columns: topic, partition, offset, section, pos, detail_pos, the nine CSV
     fields, INSP_DTL_SEQ, IS_FINAL and RF_INFO.
     """
-    return explode_entries(accepted_reports(raw, routes), "measurements", RECORD_ID, "pos")
+    return ms.measurement_rows(accepted_reports(raw, routes), RECORD_ID)
 
 
 def measurement_detail(raw: DataFrame, routes=None) -> DataFrame:
@@ -122,6 +122,6 @@ def measurements_with_master(raw: DataFrame, routes, columns: list[str], carried
 
     Both come from the same parse of the same row, so no join is needed.
     """
-    df = computed_once(accepted_reports(raw, routes), carried,
-                       [*[F.col("MASTER")[c].alias(c) for c in columns], "measurements"])
-    return explode_entries(df, "measurements", carried + columns, "pos")
+    lines = ["layout", "boot_lines", "body_lines", "boot_final", "body_final"]
+    df = computed_once(accepted_reports(raw, routes), carried, [*[F.col("MASTER")[c].alias(c) for c in columns], *lines])
+    return ms.measurement_rows(df, carried + columns)
