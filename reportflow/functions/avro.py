@@ -50,8 +50,8 @@ def _varint_hex(n: Column) -> Column:
 
 
 def _count_hex(n: Column) -> Column:
-    """Zigzag varint of a count or length (never negative)."""
-    return _varint_hex(n.cast("long") * 2)
+    """Zigzag varint of a count or length (never negative); most take one byte."""
+    return F.when(n < 64, F.lpad(F.hex(n * 2), 2, "0")).otherwise(_varint_hex(n.cast("long") * 2))
 
 
 def _long_hex(v: Column) -> Column:
@@ -59,7 +59,7 @@ def _long_hex(v: Column) -> Column:
 
 
 def _string_hex(s: Column) -> Column:
-    return _let(F.encode(s, "UTF-8"), lambda b: F.concat(_count_hex(F.octet_length(b)), F.hex(b)))
+    return F.concat(_count_hex(F.octet_length(s)), F.hex(s))
 
 
 def _simple(schema) -> bool:
@@ -115,7 +115,7 @@ def encode_hex(col: Column, schema) -> Column:
     if kind == "map":
         values = schema["values"]
         # sorted, so that equal maps have equal bytes
-        body = F.array_join(F.transform(F.array_sort(F.map_entries(col)), lambda e: F.concat(
+        body = F.array_join(F.transform(F.sort_array(F.map_entries(col)), lambda e: F.concat(
             _string_hex(e["key"]), encode_hex(e["value"], values))), "")
         return F.when(F.size(col) > 0, F.concat(_count_hex(F.size(col)), body, F.lit("00"))
                       ).otherwise(F.lit("00"))
