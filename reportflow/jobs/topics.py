@@ -220,7 +220,7 @@ def land_measurement_lake(spark: SparkSession, tables_dir: str, root: str | None
     raw = tb.read_log(spark, tables_dir)
     routes = tb.read_table(spark, tables_dir, tb.ROUTES_TABLE)
     carried = [*RECORD_ID, "timestamp"]
-    rows = pp.measurements_with_master(raw, routes, REPORT_COLUMNS, carried)
+    rows = pp.measurements_with_master(tb.in_time_order(raw), routes, REPORT_COLUMNS, carried)
     columns = [*carried, *REPORT_COLUMNS, "detail_pos", *CSV_FIELDS, "INSP_DTL_SEQ", "IS_FINAL", "RF_INFO"]
     lake.land(rows.select(*columns), root, max_records=MEASUREMENTS_PER_FILE, keys=[*RECORD_ID, "detail_pos"], source=raw)
     return lake.read(spark, root).select(*columns, *lake.PARTITION_COLUMNS)
