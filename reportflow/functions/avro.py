@@ -6,8 +6,8 @@ are joined with ``array_join`` (linear in the payload size), and one
 ``unhex`` turns the text into bytes. Supported: records, arrays, maps,
 strings, longs, ints, booleans and unions of null with one other type.
 
-Decoding reads a payload with its writer schema in a small Arrow-batched
-pandas UDF and emits JSON text; ``from_json`` with the reader's Spark type
+Decoding reads a payload with its writer schema in a small Python UDF, which
+gets few payloads at a time, and emits JSON text; ``from_json`` with the reader's Spark type
 then does schema resolution (reader fields missing from the writer become
 NULL, writer fields unknown to the reader are skipped) in the JVM.
 """
@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -249,16 +248,18 @@ def decode_to_json(payload: bytes | None, schema) -> str | None:
 
 
 def json_decoder(writer_schemas: dict[int, str]):
-    """A pandas UDF ``(payload, schema_id) -> JSON text`` over a fixed set of writer schemas.
+    """A UDF ``(payload, schema_id) -> JSON text`` over a fixed set of writer schemas.
+
+    Rows go to Python in small batches. Arrow's batches hold thousands of rows,
+    and that many full messages with their JSON text would fill a worker's memory.
 
     ``writer_schemas`` is the schema registry's content (a handful of
     schemas); it travels inside the UDF, not the data.
     """
     readers = {int(k): compile_reader(json.loads(v)) for k, v in writer_schemas.items()}
 
-    @F.pandas_udf("string")
-    def decode(payload: pd.Series, schema_id: pd.Series) -> pd.Series:
-        return pd.Series([decode_to_json(p, readers.get(int(s)) if pd.notna(s) else None)
-                          for p, s in zip(payload, schema_id)], dtype=object)
+    @F.udf(returnType="string", useArrow=False)
+    def decode(payload: bytes | None, schema_id: int | None) -> str | None:
+        return decode_to_json(payload, readers.get(schema_id))
 
     return decode

@@ -343,14 +343,17 @@ def roundtrip_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes = tb.read_table(spark, tables_dir, tb.ROUTES_TABLE)
     full = pp.full_messages(raw, routes).select(*RECORD_ID, "MASTER", "DETAIL")
     decoder = avro.json_decoder({i: reg[i][1] for i in (SUMMARY_SCHEMA_ID, FULL_SCHEMA_ID)})
+    outputs = (("summary", SUMMARY_SCHEMA_ID, F.col("MASTER")), ("full", FULL_SCHEMA_ID, F.struct("MASTER", "DETAIL")))
+    types = {output: avro_to_spark(json.loads(reg[sid][1])) for output, sid, _ in outputs}
+    decoded = []
+    for output, sid, original in outputs:
+        payload = F.substring(avro.framed(original, reg[sid][1], sid), 6, 2**31 - 1)
+        decoded.append(F.from_json(decoder(payload, F.lit(sid)), types[output]).alias(output))
+    # else the comparison would read the JSON text anew for each field
+    full = pp.computed_once(full, full.columns, decoded)
     verdicts = []
-    for output, sid, original in (("summary", SUMMARY_SCHEMA_ID, F.col("MASTER")),
-                                  ("full", FULL_SCHEMA_ID, F.struct("MASTER", "DETAIL"))):
-        text = reg[sid][1]
-        dtype = avro_to_spark(json.loads(text))
-        payload = F.substring(avro.framed(original, text, sid), 6, 2**31 - 1)
-        back = F.from_json(decoder(payload, F.lit(sid)), dtype)
-        same = _comparable(original, dtype).eqNullSafe(_comparable(back, dtype))
+    for output, _, original in outputs:
+        same = _comparable(original, types[output]).eqNullSafe(_comparable(F.col(output), types[output]))
         verdicts.append(F.struct(F.lit(output).alias("output"),
                                  F.coalesce(same, F.lit(False)).alias("matches")))
     # inline_outer: a plain inline would get an inferred size filter that
