@@ -73,7 +73,7 @@ def stream_parse_reports(spark: SparkSession, tables_dir: str, root: str | None
                          max_bytes: int = tp.MAX_PAYLOAD_BYTES, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse the raw log as it arrives and publish each accepted report's summary and full message.
 
-    Each batch is parsed once and kept while both topics are written. Rejected records land in ``rejects`` under
+    Each batch is parsed once, and its encoded messages are kept while both topics are written. Rejected records land in ``rejects`` under
     ``root`` with their reason, messages over ``max_bytes`` in their topic's
     side output. Every write skips what an earlier try stored, so a failure
     between them loses and repeats nothing. Returns both topics read back.
@@ -86,10 +86,11 @@ def stream_parse_reports(spark: SparkSession, tables_dir: str, root: str | None
         records = batch.dropDuplicates(RECORD_ID).persist()
         routes = tb.read_table(batch.sparkSession, tables_dir, tb.ROUTES_TABLE)
         lake.land(pp.rejected(records), f"{root}/rejects")
-        full = pp.full_messages(records, routes).persist()
+        values = [tp.framed_value(reg, output).alias(output) for output in outputs]
+        messages = pp.full_messages(records, routes).select(*RECORD_ID, *values).persist()
         for output in outputs:
-            tp.publish(tp.framed_messages(full, reg, output), f"{root}/{output}", max_bytes)
-        full.unpersist()
+            tp.publish(messages.select(*RECORD_ID, F.col(output).alias("value")), f"{root}/{output}", max_bytes)
+        messages.unpersist()
         records.unpersist()
 
     raw = sp.read_log_stream(spark, tb.table_path(tables_dir, tb.RAW_TABLE), max_files_per_trigger)
