@@ -363,13 +363,12 @@ def overturned_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unit_measurement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final body measurements of retested units, each with the report's attempt number."""
-    m = _unit_reports(spark, tables_dir, ["LOG_EQUIP_CODE"])
+    m = _unit_reports(spark, tables_dir, ["LOG_EQUIP_CODE"]).select("OCTA_CELL_ID", *RECORD_ID, "test_time", "LOG_EQUIP_CODE")
+    m = cut_lineage(m)  # read several times to count and number each unit's reports
     order = ["test_time", "partition", "offset"]
     counts = m.groupBy("OCTA_CELL_ID").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     retested = m.join(counts, "OCTA_CELL_ID", "left_semi")
-    attempts = number_within_groups(retested.select("OCTA_CELL_ID", *RECORD_ID, "test_time",
-                                                    "LOG_EQUIP_CODE"),
-                                    ["OCTA_CELL_ID"], order, "attempt_no")
+    attempts = number_within_groups(retested, ["OCTA_CELL_ID"], order, "attempt_no")
     rows = _final_body_rows(spark, tables_dir, [], numeric=False)
     out = rows.join(attempts, RECORD_ID, "inner")
     return out.select("OCTA_CELL_ID", "Test_Conditions", *RECORD_ID, "test_time", "LOG_EQUIP_CODE",
