@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from reportflow.functions import avro
 from reportflow.jobs import topics as tp
 from reportflow.operators.ordering import cut_lineage, number_within_groups
-from reportflow.plans import parse as pp
 from reportflow.schemas import RECORD_ID, avro_to_spark
 from reportflow.sources import framing, lake
 from reportflow.sources import tables as tb
@@ -28,12 +27,10 @@ OUTPUTS = {"summary": tp.SUMMARY_SCHEMA_ID, "full": tp.FULL_SCHEMA_ID}
 Registry = dict[int, tuple[str, str]]
 
 
-def _expected(parsed: DataFrame, reg: Registry, max_bytes: int) -> DataFrame:
-    """The messages that parsed records should have on their topics: record, output and digest."""
-    def message(output: str) -> F.Column:
-        told = lambda v: F.struct(F.lit(output).alias("output"), F.octet_length(v).alias("bytes"), F.sha2(v, 256).alias("digest"))
-        return F.transform(F.array(tp.framed_value(reg, output)), told)[0]
-    rows = parsed.select(*RECORD_ID, F.inline_outer(F.array(*map(message, OUTPUTS))))
+def _expected(messages: DataFrame, max_bytes: int) -> DataFrame:
+    """The messages that records should have on their topics: record, output and digest."""
+    told = (F.struct(F.lit(o).alias("output"), F.octet_length(o).alias("bytes"), F.sha2(o, 256).alias("digest")) for o in OUTPUTS)
+    rows = messages.select(*RECORD_ID, F.inline_outer(F.array(*told)))
     return rows.where(F.col("bytes") <= max_bytes).drop("bytes")
 
 
@@ -65,15 +62,15 @@ def lost_messages(raw: DataFrame, routes: DataFrame, reg: Registry, topics: dict
     too few of them, the reports latest in the log count as lost. Messages over
     ``max_bytes`` are never published and so never lost; surplus ones do not matter.
     """
-    expected = cut_lineage(_expected(pp.full_messages(raw, routes), reg, max_bytes))
+    expected = cut_lineage(_expected(tp.both_messages(raw, routes, reg), max_bytes))
     held = _held(topics["summary"], expected, reg, "summary").unionByName(_held(topics["full"], expected, reg, "full"))
     same = ["output", "digest"]
     short = (expected.groupBy(*same).agg(F.count("*").alias("n")).join(held, same, "left")
              .withColumn("held", F.coalesce("held", F.lit(0))).where("n > held").drop("n"))
     rows = expected.join(short, same).withColumn("place", F.struct("topic", "partition", offset_range(F.col("offset")).alias("range")))
     lost = cut_lineage(number_within_groups(rows, same, ["place", "offset"]).where("rank > held").select(*RECORD_ID, "output"))
-    again = pp.full_messages(raw.join(lost.select(*RECORD_ID).distinct(), RECORD_ID, "left_semi"), routes)
-    messages = F.array(*(F.struct(F.lit(o).alias("output"), tp.framed_value(reg, o).alias("value")) for o in OUTPUTS))
+    again = tp.both_messages(raw.join(lost.select(*RECORD_ID).distinct(), RECORD_ID, "left_semi"), routes, reg)
+    messages = F.array(*(F.struct(F.lit(o).alias("output"), F.col(o).alias("value")) for o in OUTPUTS))
     found = again.select(*RECORD_ID, F.inline_outer(messages)).join(lost, [*RECORD_ID, "output"], "left_semi")
     return found.select(*(F.col(c).alias(f"source_{c}") for c in RECORD_ID), "output", "value")
 

@@ -86,8 +86,7 @@ def stream_parse_reports(spark: SparkSession, tables_dir: str, root: str | None
         records = batch.dropDuplicates(RECORD_ID).persist()
         routes = tb.read_table(batch.sparkSession, tables_dir, tb.ROUTES_TABLE)
         lake.land(pp.rejected(records), f"{root}/rejects")
-        values = [tp.framed_value(reg, output).alias(output) for output in outputs]
-        messages = pp.full_messages(records, routes).select(*RECORD_ID, *values).persist()
+        messages = tp.both_messages(records, routes, reg).persist()
         for output in outputs:
             tp.publish(messages.select(*RECORD_ID, F.col(output).alias("value")), f"{root}/{output}", max_bytes)
         messages.unpersist()

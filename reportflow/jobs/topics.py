@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from reportflow.functions import avro, flat_avro
 from reportflow.functions import text as tx
+from reportflow.operators import messages as mg
 from reportflow.operators.ordering import cut_lineage
 from reportflow.plans import parse as pp
 from reportflow.schemas import CSV_FIELDS, RECORD_ID, avro_to_spark
@@ -230,7 +232,16 @@ def _payloads(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
     """Accepted records of the landed log with ``value``, see :func:`framed_messages`."""
     raw = tb.read_log(spark, tables_dir)
     routes = tb.read_table(spark, tables_dir, tb.ROUTES_TABLE)
-    return framed_messages(pp.full_messages(raw, routes), registry(spark, tables_dir), output)
+    reg = registry(spark, tables_dir)
+    if output == "full":
+        return both_messages(raw, routes, reg).select(*RECORD_ID, F.col("full").alias("value"))
+    return framed_messages(pp.full_messages(raw, routes), reg, output)
+
+
+def both_messages(raw: DataFrame, routes: DataFrame, reg: dict[int, tuple[str, str]]) -> DataFrame:
+    """Accepted records with their framed messages ``summary`` and ``full``, from one parse."""
+    schemas = [(i, reg[i][1]) for i in (SUMMARY_SCHEMA_ID, FULL_SCHEMA_ID)]
+    return mg.messages(pp.accepted_reports(raw, routes), *schemas)
 
 
 def framed_value(reg: dict[int, tuple[str, str]], output: str) -> F.Column:
@@ -300,6 +311,20 @@ def publish_full_topic(spark: SparkSession, tables_dir: str, root: str | None =
     return publish(_payloads(spark, tables_dir, "full"), root, max_bytes)
 
 
+def publish_topics(spark: SparkSession, tables_dir: str, root: str | None = None,
+                   max_bytes: int = MAX_PAYLOAD_BYTES) -> dict[str, DataFrame]:
+    """Publish what :func:`publish_summary_topic` and :func:`publish_full_topic` do, from one parse of the log.
+
+    The encoded messages are stored under ``root`` first, and each topic reads its own.
+    """
+    root = _lake_root(spark, tables_dir, f"topics-{max_bytes}", root)
+    raw, routes = tb.read_log(spark, tables_dir), tb.read_table(spark, tables_dir, tb.ROUTES_TABLE)
+    encoded = f"{root}/encoded/{uuid.uuid4().hex}"
+    both_messages(raw, routes, registry(spark, tables_dir)).write.parquet(encoded)
+    kept = spark.read.parquet(encoded)
+    return {output: publish(kept.select(*RECORD_ID, F.col(output).alias("value")), f"{root}/{output}", max_bytes) for output in ("summary", "full")}
+
+
 def export_avro_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Write all summaries and full messages as Avro files for readers without a message log, and read them back.
 
