limit_mismatches: cut each measurement line into fields once

Symptom: limit_mismatches took 3,761 JVM CPU seconds and 79 seconds of garbage collection per GB over 66,594 reports.
Evidence: The plan pushed the comparison of mark and limits below the step that cuts a line into fields, and copied the splitting, trimming and number parsing of the line into the filter dozens of times. That filter was most of the time in a CPU profile.
Fix: Superseded attempts are filtered out first; then the fields that are compared are computed once per line, and the comparison reads these values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1881 -> 902 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 160 -> 69 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 11027 -> 4278 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.81 GB, longest task 377 -> 137 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 2090 -> 915 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 180 -> 71 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -135,17 +135,17 @@ def rf_band_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def limit_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final measurements whose P/F mark disagrees with their own numeric limits."""
     raw, routes = _inputs(spark, tables_dir)
-    df = pp.measurements_with_master(raw, routes, ["LOG_EQUIP_CODE"])
-    df = df.where((F.col("IS_FINAL") == "Y") & F.col("P_F").isin("P", "F"))
-    df = df.select(*RECORD_ID, "detail_pos", "Test_Conditions",
-                   tx.as_number(F.col("Measured_Value")).alias("measured"),
-                   tx.as_number(F.col("Lower_Limit")).alias("lower"),
-                   tx.as_number(F.col("Upper_Limit")).alias("upper"), "P_F", "LOG_EQUIP_CODE")
+    df = pp.measurements_with_master(raw, routes, ["LOG_EQUIP_CODE"]).where(F.col("IS_FINAL") == "Y")
+    # else the filters below would split each line anew for every field they read
+    df = pp.computed_once(df, [*RECORD_ID, "detail_pos"], [
+        "Test_Conditions",
+        tx.as_number(F.col("Measured_Value")).alias("measured"),
+        tx.as_number(F.col("Lower_Limit")).alias("lower"),
+        tx.as_number(F.col("Upper_Limit")).alias("upper"), "P_F", "LOG_EQUIP_CODE"])
     inside = (F.col("lower") <= F.col("measured")) & (F.col("measured") <= F.col("upper"))
-    df = df.where(F.col("measured").isNotNull() & F.col("lower").isNotNull()
-                  & F.col("upper").isNotNull()
-                  & (((F.col("P_F") == "P") & ~inside) | ((F.col("P_F") == "F") & inside)))
-    return df
+    return df.where(F.col("measured").isNotNull() & F.col("lower").isNotNull()
+                    & F.col("upper").isNotNull()
+                    & (((F.col("P_F") == "P") & ~inside) | ((F.col("P_F") == "F") & inside)))
 
 
 def station_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
