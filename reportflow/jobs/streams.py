@@ -73,9 +73,10 @@ def stream_parse_reports(spark: SparkSession, tables_dir: str, root: str | None
                          max_bytes: int = tp.MAX_PAYLOAD_BYTES, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse the raw log as it arrives and publish each accepted report's summary and full message.
 
-    Each batch is parsed once, and its encoded messages are kept while both topics are written. Rejected records land in ``rejects`` under
-    ``root`` with their reason, messages over ``max_bytes`` in their topic's
-    side output. Every write skips what an earlier try stored, so a failure
+    Each batch is classified and parsed once: its classified records are kept
+    for the rejects and the messages, and its encoded messages while both topics
+    are written. Rejected records land in ``rejects`` under ``root`` with their
+    reason, messages over ``max_bytes`` in their topic's side output. Every write skips what an earlier try stored, so a failure
     between them loses and repeats nothing. Returns both topics read back.
     """
     root = _root(spark, tables_dir, f"stream-parse-reports-{max_bytes}", root)
@@ -83,7 +84,7 @@ def stream_parse_reports(spark: SparkSession, tables_dir: str, root: str | None
     outputs = ("summary", "full")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = batch.dropDuplicates(RECORD_ID).persist()
+        records = pp.classified_for_storage(batch.dropDuplicates(RECORD_ID)).persist()
         routes = tb.read_table(batch.sparkSession, tables_dir, tb.ROUTES_TABLE)
         lake.land(pp.rejected(records), f"{root}/rejects")
         messages = tp.both_messages(records, routes, reg).persist()

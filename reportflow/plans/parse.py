@@ -49,8 +49,22 @@ def computed_once(df: DataFrame, keep: list[str], fields: list) -> DataFrame:
 
 
 def classified(raw: DataFrame) -> DataFrame:
-    """Every non-tombstone record with its test code, text, clean text and reject reason."""
-    return rp.classify(raw)
+    """Every non-tombstone record with its test code, text, clean text and reject reason.
+
+    Records that :func:`classified_for_storage` has classified pass as they are.
+    """
+    return raw if "i_init" in raw.columns else rp.classify(raw)
+
+
+def classified_for_storage(raw: DataFrame) -> DataFrame:
+    """Classified records to store once and give to both :func:`rejected` and :func:`accepted_reports`.
+
+    Accepted records keep only their clean text and rejected ones only their
+    raw bytes, so they take no more room than the raw records.
+    """
+    accepted = F.col("reason").isNull()
+    return classified(raw).select(*CARRIED, "test_code", "i_init", "i_test", "i_end", "reason", "detail",
+                                  F.when(accepted, F.col("clean")).alias("clean"), F.when(~accepted, F.col("value")).alias("value"))
 
 
 def sectioned(raw: DataFrame) -> DataFrame:
